@@ -50,7 +50,7 @@ def day_of(ts="order_ts") -> Column:
 
 def drop_date(batch_dt="batch_dt") -> Column:
     """Date of a drop label written day-month-year without padding, e.g. ``2-4-2026``."""
-    return F.try_to_date(_col(batch_dt), F.lit("d-M-yyyy"))
+    return F.try_to_date(_col(batch_dt), "d-M-yyyy")
 
 
 def half_up_ratio(numerator: Column, denominator: Column, scale: int = 100,
