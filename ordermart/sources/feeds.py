@@ -8,7 +8,7 @@ Nothing is filtered, trimmed or deduplicated here.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,13 +79,28 @@ def read_restaurant_changes(spark: SparkSession, path, fmt: str = "parquet") ->
     return read_typed(spark, path, schemas.RESTAURANT_CHANGES, fmt)
 
 
-@dataclass(frozen=True)
 class FeedTables:
-    """The three feeds of one feed folder, as lazy typed DataFrames."""
+    """The three feeds of one feed folder, as lazy typed DataFrames.
 
-    orders: DataFrame
-    restaurants: DataFrame
-    changes: DataFrame
+    Each table is resolved on first use, so a job that reads only the orders does not
+    list or open the other tables.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self.folder = folder
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return read_orders(self._spark, table_path(self.folder, schemas.ORDERS_TABLE))
+
+    @cached_property
+    def restaurants(self) -> DataFrame:
+        return read_restaurants(self._spark, table_path(self.folder, schemas.RESTAURANTS_TABLE))
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        return read_restaurant_changes(self._spark, table_path(self.folder, schemas.CHANGES_TABLE))
 
 
 def table_path(folder: str, table: str) -> str:
@@ -95,8 +110,4 @@ def table_path(folder: str, table: str) -> str:
 def load_feeds(spark: SparkSession, folder: str) -> FeedTables:
     """Typed feeds of a folder holding ``delivery_orders``, ``restaurants`` and
     ``restaurant_changes`` Parquet tables."""
-    return FeedTables(
-        orders=read_orders(spark, table_path(folder, schemas.ORDERS_TABLE)),
-        restaurants=read_restaurants(spark, table_path(folder, schemas.RESTAURANTS_TABLE)),
-        changes=read_restaurant_changes(spark, table_path(folder, schemas.CHANGES_TABLE)),
-    )
+    return FeedTables(spark, folder)
