@@ -96,12 +96,12 @@ class RefreshResult:
     preview_rows: list = field(default_factory=list)
 
 
-def refresh(spark: SparkSession, orders_path, restaurants_path, silver_path: str,
-            gold_path: str, preview_n: int = 5, fmt: str = "parquet",
-            broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> RefreshResult:
-    """Run the whole refresh; log the four layer counts and a preview; re-raise errors."""
+def refresh_frames(orders: DataFrame, restaurants: DataFrame, silver_path: str,
+                   gold_path: str, preview_n: int = 5,
+                   broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> RefreshResult:
+    """Run the whole refresh from typed feed frames; log the four layer counts and a
+    preview; re-raise any error so a failed run never reports success."""
     try:
-        orders, restaurants = load_bronze(spark, orders_path, restaurants_path, fmt)
         silver = build_silver(orders, restaurants, silver_path, broadcast_limit_bytes)
         gold = build_gold(silver.table, gold_path)
         counts = {"orders": silver.orders_rows, "restaurants": silver.restaurants_rows,
@@ -117,6 +117,15 @@ def refresh(spark: SparkSession, orders_path, restaurants_path, silver_path: str
         raise
 
 
+def refresh(spark: SparkSession, orders_path, restaurants_path, silver_path: str,
+            gold_path: str, preview_n: int = 5, fmt: str = "parquet",
+            broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> RefreshResult:
+    """Run the whole refresh from the raw feed files."""
+    orders, restaurants = load_bronze(spark, orders_path, restaurants_path, fmt)
+    return refresh_frames(orders, restaurants, silver_path, gold_path, preview_n,
+                          broadcast_limit_bytes)
+
+
 def layer_counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """The four layer counts of one refresh as a DataFrame (layer, row_count)."""
     rows = [(layer, int(counts[layer])) for layer in ("orders", "restaurants", "silver", "gold")]
