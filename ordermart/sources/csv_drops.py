@@ -34,6 +34,7 @@ def read_csv_drops(spark: SparkSession, paths: str | list[str],
     raw = (spark.read.schema(raw_schema)
            .option("header", "false").option("multiLine", "true")
            .option("escape", '"').option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("recursiveFileLookup", "true")
            .csv(paths)
            .select(*positions,
