@@ -43,14 +43,16 @@ def _ddl(schema: T.StructType, day: str) -> str:
 
 
 def register_by_day(spark: SparkSession, database: str, table: str, path: str,
-                    fallback_schema: T.StructType, day: str = "dt") -> str:
+                    fallback_schema: T.StructType, day: str = "dt", infer: bool = True) -> str:
     """Create the database and a Parquet table over ``path`` partitioned by ``day`` if
     absent, then synchronise its partitions. Returns the qualified table name.
 
     The table's columns are taken from the written files; ``fallback_schema`` is used
-    only when nothing has been written yet.
+    when nothing has been written yet or ``infer`` is false.
     """
     try:
+        if not infer:
+            raise LookupError("schema given")
         written = spark.read.parquet(path).schema
         schema = T.StructType([written[c] if c in written.fieldNames() else fallback_schema[c]
                                for c in fallback_schema.fieldNames()])
