@@ -60,16 +60,21 @@ def build_silver(orders: DataFrame, restaurants: DataFrame, path: str,
 
     The restaurant side is broadcast only when its measured size is within the limit.
     Otherwise both sides shuffle on ``restaurant_id`` and the rows are re-clustered by
-    day before the write so that each day gets a few large files.
+    day before the write so that each day gets a few large files. A broadcast join keeps
+    the scan's clustering: the feed arrives in drop order, so a task touches few days.
     """
     spark = orders.sparkSession
     small = fits_broadcast(restaurants.select("restaurant_id", "name", "cuisine"),
                            broadcast_limit_bytes)
+    # Re-cluster by day when the join shuffles, or when the input has fewer partitions
+    # than the cluster has cores (a few large files): then the write runs in parallel.
+    rebalance = not small or (orders.rdd.getNumPartitions()
+                              < spark.sparkContext.defaultParallelism)
     orders_counted, orders_obs = _count(orders, "orders")
     restaurants_counted, restaurants_obs = _count(restaurants, "restaurants")
     enriched, silver_obs = _count(
         enrich_orders(orders_counted, restaurants_counted, broadcast=small), "silver")
-    write_by_day(enriched, path, replace="table", rebalance=not small)
+    write_by_day(enriched, path, replace="table", rebalance=rebalance)
     table = read_by_day(spark, path, _enriched_schema(orders))
     return SilverResult(table, silver_obs.get["rows"], orders_obs.get["rows"],
                         restaurants_obs.get["rows"], small)
