@@ -60,3 +60,30 @@ def _diff(got, want) -> str:
     extra = list((g - w).elements())[:5]
     missing = list((w - g).elements())[:5]
     return f"rows {len(got)} vs {len(want)}; extra {extra}; missing {missing}"
+
+
+def assert_sorted(df, keys: list[tuple[str, bool]]) -> None:
+    """Rows follow ``keys`` ((column, descending) pairs), NULLs last in both directions."""
+    def sort_key(row):
+        out = []
+        for col, desc in keys:
+            v = row[col]
+            if v is None:
+                out.append((1, 0))
+            else:
+                out.append((0, _neg(v) if desc else v))
+        return out
+
+    rows = df.collect()
+    keyed = [sort_key(r) for r in rows]
+    assert keyed == sorted(keyed), "rows are not in the stated order"
+
+
+def _neg(v):
+    import datetime as _dt
+    import decimal as _dec
+    if isinstance(v, (int, float, _dec.Decimal)):
+        return -v
+    if isinstance(v, _dt.date):
+        return -v.toordinal()
+    raise TypeError(type(v))
