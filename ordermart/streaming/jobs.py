@@ -88,9 +88,11 @@ def dedup_to_table(spark: SparkSession, source: str, sink: str, checkpoint: str)
 
 
 def _merge_each_batch(spark: SparkSession, path: str, schema: T.StructType, key: list[str],
-                      qualified: str, version: str | None, transform=None, day: str = "dt"):
+                      qualified: str, version: str | None, transform=None, day: str = "dt",
+                      day_in_key: bool = False):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, batch, path, schema, key, qualified, version, transform, day)
+        merge_by_key(spark, batch, path, schema, key, qualified, version, transform, day,
+                     day_in_key)
     return merge
 
 
@@ -145,7 +147,8 @@ def hourly_gmv_to_table(spark: SparkSession, source: str, path: str, checkpoint:
                        "delivered_orders", "gmv", F.to_date("window_start").alias("dt")))
     table = table or f"city_hourly_gmv_{uuid.uuid4().hex[:8]}"
     qualified = create_keyed_table(spark, HOURLY_GMV, path, DATABASE, table)
-    merge = _merge_each_batch(spark, path, HOURLY_GMV, ["city", "window_start"], qualified, None)
+    merge = _merge_each_batch(spark, path, HOURLY_GMV, ["city", "window_start"], qualified, None,
+                              day_in_key=True)
     query = (windows.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(query)
@@ -173,7 +176,8 @@ def city_day_late_rate_to_table(spark: SparkSession, source: str, path: str, che
                     (F.col("late_orders") / F.col("delivered_orders")).alias("late_rate")))
     table = table or f"city_day_late_rate_{uuid.uuid4().hex[:8]}"
     qualified = create_keyed_table(spark, CITY_DAY_LATE, path, DATABASE, table)
-    merge = _merge_each_batch(spark, path, CITY_DAY_LATE, ["dt", "city"], qualified, None)
+    merge = _merge_each_batch(spark, path, CITY_DAY_LATE, ["dt", "city"], qualified, None,
+                              day_in_key=True)
     query = (days.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(query)
