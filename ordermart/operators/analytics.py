@@ -264,3 +264,24 @@ def weighted_vs_unweighted_late_rate(gold: DataFrame) -> DataFrame:
             .agg((F.sum("late_count") / F.sum("orders_delivered")).alias("weighted"),
                  F.avg("late_rate").alias("unweighted"))
             .withColumn("gap", F.col("unweighted") - F.col("weighted")))
+
+
+def restaurant_sla_breaches(orders: DataFrame, target_mins: float = 45.0) -> DataFrame:
+    """Per restaurant and week (Monday start) of order time: delivered orders with both
+    times, those slower than ``target_mins``, and their share."""
+    seconds = delivery_seconds()
+    week = F.date_trunc("week", F.col("order_ts")).cast("date")
+    return (orders.where(delivered() & F.col("restaurant_id").isNotNull() & seconds.isNotNull())
+            .groupBy("restaurant_id", week.alias("week"))
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.count_if(seconds > F.lit(target_mins * 60.0)).alias("breaches"))
+            .withColumn("breach_share", F.col("breaches") / F.col("deliveries")))
+
+
+def late_rate_by_hour_and_city(orders: DataFrame) -> DataFrame:
+    """Per city and hour of order time: delivered orders, flagged late ones and the rate."""
+    return (orders.where(delivered() & F.col("order_ts").isNotNull())
+            .groupBy("city", F.hour("order_ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                 F.count_if(flagged_late()).alias("late_orders"))
+            .withColumn("late_rate", F.col("late_orders") / F.col("delivered_orders")))

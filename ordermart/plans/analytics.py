@@ -441,3 +441,34 @@ FROM b GROUP BY restaurant_id, burst
 """)
 
 
+
+
+def restaurant_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly deliveries per restaurant slower than 45 minutes, for account reviews."""
+    return ops.restaurant_sla_breaches(load_feeds(spark, tables_dir).orders)
+
+
+RESTAURANT_SLA_BREACHES_SQL = """
+SELECT restaurant_id, CAST(date_trunc('week', order_ts) AS DATE) AS week, count(*) AS deliveries,
+       count(*) FILTER (WHERE date_diff('second', order_ts, delivered_ts) > 2700) AS breaches,
+       (count(*) FILTER (WHERE date_diff('second', order_ts, delivered_ts) > 2700))::DOUBLE / count(*)
+         AS breach_share
+FROM delivery_orders
+WHERE status = 'DELIVERED' AND restaurant_id IS NOT NULL
+  AND order_ts IS NOT NULL AND delivered_ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def late_rate_by_hour_and_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late share of deliveries per city and hour of day, to plan courier capacity."""
+    return ops.late_rate_by_hour_and_city(load_feeds(spark, tables_dir).orders)
+
+
+LATE_RATE_BY_HOUR_AND_CITY_SQL = """
+SELECT city, CAST(hour(order_ts) AS INTEGER) AS hour, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE late_delivery = 1) AS late_orders,
+       (count(*) FILTER (WHERE late_delivery = 1))::DOUBLE / count(*) AS late_rate
+FROM delivery_orders WHERE status = 'DELIVERED' AND order_ts IS NOT NULL
+GROUP BY 1, 2
+"""

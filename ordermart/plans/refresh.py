@@ -22,11 +22,19 @@ from ordermart.operators.metrics import restaurant_day
 from ordermart.operators.reports import preview
 from ordermart.plans.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
 from ordermart.plans.storage import read_by_day, write_by_day
+from ordermart.session import parallelism
 from ordermart.sources.feeds import read_orders, read_restaurants
 
 log = logging.getLogger(__name__)
 
 
+def _input_partitions(df: DataFrame) -> int:
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return 1 << 30
+
+
 def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -68,8 +76,7 @@ def build_silver(orders: DataFrame, restaurants: DataFrame, path: str,
                            broadcast_limit_bytes)
     # Re-cluster by day when the join shuffles, or when the input has fewer partitions
     # than the cluster has cores (a few large files): then the write runs in parallel.
-    rebalance = not small or (orders.rdd.getNumPartitions()
-                              < spark.sparkContext.defaultParallelism)
+    rebalance = not small or _input_partitions(orders) < parallelism(spark)
     orders_counted, orders_obs = _count(orders, "orders")
     restaurants_counted, restaurants_obs = _count(restaurants, "restaurants")
     enriched, silver_obs = _count(

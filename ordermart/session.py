@@ -35,14 +35,34 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(fallback)
+    if context is not None:
+        context.setCheckpointDir(fallback)
+    else:
+        spark.conf.set("spark.checkpoint.dir", fallback)
     return fallback
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Default parallelism of the cluster (shuffle partitions for a remote session)."""
+    context = _context(spark)
+    if context is not None:
+        return context.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def output_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one job run's tables, under the shared folder."""
     return f"{shared_dir(spark)}/ordermart/{label}-{uuid.uuid4().hex[:12]}"
