@@ -25,8 +25,16 @@ from ordermart.plans.layers import CITY_DAY_METRICS_SQL
 from ordermart.sources.feeds import load_feeds
 
 
-def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_versions(load_feeds(spark, tables_dir).orders)
+def _latest(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Latest version of each order, carrying only ``columns`` (all when none given).
+
+    The version is picked with an aggregate over a struct of the carried columns, which
+    Spark cannot prune afterwards, so each job names the columns it reads.
+    """
+    orders = load_feeds(spark, tables_dir).orders
+    if columns:
+        orders = orders.select("order_id", "ingested_at", *columns)
+    return latest_versions(orders)
 
 
 def _over_latest(select_sql: str) -> str:
@@ -35,7 +43,7 @@ def _over_latest(select_sql: str) -> str:
 
 def cancellation_rate_by_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each restaurant's orders ending cancelled or rejected."""
-    return ops.cancellation_rate_by_restaurant(_latest(spark, tables_dir))
+    return ops.cancellation_rate_by_restaurant(_latest(spark, tables_dir, "restaurant_id", "status"))
 
 
 CANCELLATION_RATE_BY_RESTAURANT_SQL = _over_latest("""
@@ -49,7 +57,7 @@ FROM latest WHERE restaurant_id IS NOT NULL GROUP BY restaurant_id
 
 def hourly_order_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders placed and delivered per city and hour of day."""
-    return ops.hourly_order_profile(_latest(spark, tables_dir))
+    return ops.hourly_order_profile(_latest(spark, tables_dir, "city", "order_ts", "status"))
 
 
 HOURLY_ORDER_PROFILE_SQL = _over_latest("""
@@ -61,7 +69,7 @@ FROM latest WHERE order_ts IS NOT NULL GROUP BY city, hour(order_ts)
 
 def peak_hour_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hour of day with the most delivered orders in each city."""
-    return ops.peak_hour_per_city(ops.hourly_order_profile(_latest(spark, tables_dir)))
+    return ops.peak_hour_per_city(ops.hourly_order_profile(_latest(spark, tables_dir, "city", "order_ts", "status")))
 
 
 PEAK_HOUR_PER_CITY_SQL = _over_latest("""
@@ -75,7 +83,7 @@ QUALIFY row_number() OVER (PARTITION BY city ORDER BY delivered_orders DESC, hou
 
 def status_mix_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order day, orders by latest status."""
-    return ops.status_mix_by_day(_latest(spark, tables_dir))
+    return ops.status_mix_by_day(_latest(spark, tables_dir, "order_ts", "status"))
 
 
 STATUS_MIX_BY_DAY_SQL = _over_latest("""
@@ -95,7 +103,7 @@ FROM latest GROUP BY CAST(order_ts AS DATE)
 
 def payment_mix_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of delivered orders by payment method in each city."""
-    return ops.payment_mix_by_city(_latest(spark, tables_dir))
+    return ops.payment_mix_by_city(_latest(spark, tables_dir, "city", "status", "payment_method"))
 
 
 PAYMENT_MIX_BY_CITY_SQL = _over_latest("""
@@ -107,7 +115,7 @@ SELECT city, payment, orders, orders / sum(orders) OVER (PARTITION BY city) AS s
 
 def notes_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often notes are left in each city and how long they are."""
-    return ops.notes_length_profile(_latest(spark, tables_dir))
+    return ops.notes_length_profile(_latest(spark, tables_dir, "city", "notes"))
 
 
 NOTES_LENGTH_PROFILE_SQL = _over_latest("""
@@ -124,7 +132,9 @@ FROM latest GROUP BY city
 def gold_from_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily restaurant metrics over the latest version of each order."""
     feeds = load_feeds(spark, tables_dir)
-    return restaurant_day(enriched(feeds, latest_versions(feeds.orders)))
+    needed = feeds.orders.select("order_id", "ingested_at", "restaurant_id", "city", "order_ts",
+                                 "delivered_ts", "status", "order_value", "late_delivery")
+    return restaurant_day(enriched(feeds, latest_versions(needed)))
 
 
 GOLD_FROM_LATEST_VERSIONS_SQL = DAILY_RESTAURANT_METRICS_SQL.replace(
@@ -422,7 +432,7 @@ FROM w JOIN s USING (cohort_week) GROUP BY w.cohort_week, w.week_offset, s.cohor
 
 def restaurant_order_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bursts of delivered orders per restaurant, split by quiet gaps over 30 minutes."""
-    latest = _latest(spark, tables_dir)
+    latest = _latest(spark, tables_dir, "restaurant_id", "order_ts", "status")
     return series.order_bursts(series.delivered_rows(latest))
 
 

@@ -31,7 +31,10 @@ def restaurant_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _delivered_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_versions(load_feeds(spark, tables_dir).orders).where(delivered())
+    orders = load_feeds(spark, tables_dir).orders.select(
+        "order_id", "ingested_at", "restaurant_id", "city", "order_ts", "delivered_ts",
+        "status", "late_delivery")
+    return latest_versions(orders).where(delivered())
 
 
 def late_delivery_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
