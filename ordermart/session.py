@@ -12,10 +12,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
-    """Settings the jobs assume: adaptive execution with skew handling, no web UI."""
+def recommended_conf(shuffle_partitions: int = 200,
+                     partition_bytes: str = "256m") -> dict[str, str]:
+    """Settings the jobs assume: adaptive execution with skew handling, no web UI.
+
+    ``shuffle_partitions`` is the upper bound adaptive execution coalesces from; size it
+    to the largest shuffle (input bytes / ``partition_bytes``). ``partition_bytes`` sets
+    both the scan split size and the target size of shuffle partitions, so a task's
+    data fits executor memory and skewed partitions above five times it are split.
+    """
     return {
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
