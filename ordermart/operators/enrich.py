@@ -48,3 +48,26 @@ def enrich_orders(orders: DataFrame, restaurants: DataFrame, key: str = "restaur
                   broadcast: bool = False) -> DataFrame:
     """The enriched orders rows: feed columns, ``dt``, ``restaurant_name``, ``cuisine``."""
     return attach_restaurants(with_day(orders), restaurants, key, broadcast)
+
+
+def attach_restaurants_split(orders: DataFrame, restaurants: DataFrame, hot_ids: list,
+                             key: str = "restaurant_id") -> DataFrame:
+    """``attach_restaurants`` for a restaurant table too large to broadcast, with the
+    orders of a few hot restaurants kept out of the shuffle.
+
+    Orders of ``hot_ids`` join a broadcast of just those restaurants' rows; all other
+    orders (NULL ids included) join the rest of the table with a shuffle. The union has
+    exactly the rows and columns of the plain left join.
+    """
+    if not hot_ids:
+        return attach_restaurants(orders, restaurants, key)
+    lookup = restaurant_lookup(restaurants, key)
+    hot_lookup = F.broadcast(lookup.where(F.col("_key").isin(hot_ids)))
+    cold_lookup = lookup.where(~F.col("_key").isin(hot_ids))
+    dropped = {"restaurant_name", "cuisine"}
+    left = orders.select(*[quoted(c) for c in orders.columns if c not in dropped])
+    hot = F.coalesce(F.col(key).isin(hot_ids), F.lit(False))
+    hot_orders, cold_orders = left.where(hot), left.where(~hot)
+    hot_rows = hot_orders.join(hot_lookup, hot_orders[key] == hot_lookup["_key"], "left")
+    cold_rows = cold_orders.join(cold_lookup, cold_orders[key] == cold_lookup["_key"], "left")
+    return hot_rows.drop("_key").unionByName(cold_rows.drop("_key"))

@@ -4,20 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators.enrich import enrich_orders
+from pyspark.sql import functions as F
+
+from ordermart.operators.enrich import attach_restaurants_split, enrich_orders, with_day
+from ordermart.operators.sketches import heavy_hitters, misra_gries_counts
 from ordermart.operators.metrics import restaurant_day
 from ordermart.plans.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
 from ordermart.sources.feeds import FeedTables, load_feeds
 
+# Share of all orders above which a restaurant's orders skip the shuffle join.
+HOT_SHARE = 0.01
+
+
+def hot_restaurants(orders: DataFrame, share: float = HOT_SHARE) -> list:
+    """Restaurant ids holding at least ``share`` of the order rows, found with a
+    bounded-memory heavy-hitter summary; at most 1 / ``share`` ids."""
+    ids = orders.where(F.col("restaurant_id").isNotNull()).select("restaurant_id")
+    summary = misra_gries_counts(ids).cache()
+    total = summary.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
+    hot = [r["restaurant_id"] for r in heavy_hitters(summary, total, share).collect()]
+    summary.unpersist()
+    return hot
+
+
+def enrich_at_scale(orders: DataFrame, restaurants: DataFrame,
+                    broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """Enriched orders and whether the restaurant side was broadcast.
+
+    The restaurant side is broadcast only after its size has been measured. Beyond the
+    limit, hot restaurants are found with a heavy-hitter summary and their orders join
+    a broadcast of only their (measured) rows, so the shuffle join sees no hot key.
+    """
+    lookup = restaurants.select("restaurant_id", "name", "cuisine")
+    if fits_broadcast(lookup, broadcast_limit_bytes):
+        return enrich_orders(orders, restaurants, broadcast=True), True
+    hot = hot_restaurants(orders)
+    if hot and not fits_broadcast(lookup.where(F.col("restaurant_id").isin(hot)),
+                                  broadcast_limit_bytes):
+        hot = []
+    return attach_restaurants_split(with_day(orders), restaurants, hot), False
+
 
 def enriched(feeds: FeedTables, orders: DataFrame | None = None,
              broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Enriched orders (lazy). ``orders`` defaults to the whole feed; the restaurant
-    side is broadcast only after its size has been measured."""
-    small = fits_broadcast(feeds.restaurants.select("restaurant_id", "name", "cuisine"),
-                           broadcast_limit_bytes)
-    return enrich_orders(feeds.orders if orders is None else orders, feeds.restaurants,
-                         broadcast=small)
+    """Enriched orders (lazy). ``orders`` defaults to the whole feed."""
+    return enrich_at_scale(feeds.orders if orders is None else orders, feeds.restaurants,
+                           broadcast_limit_bytes)[0]
 
 
 def daily_metrics(spark: SparkSession, tables_dir: str,

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart import schemas
-from ordermart.operators.enrich import enrich_orders
 from ordermart.operators.metrics import restaurant_day
 from ordermart.operators.reports import preview
-from ordermart.plans.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
+from ordermart.plans.common import enrich_at_scale
+from ordermart.plans.sizing import DEFAULT_BROADCAST_BYTES
 from ordermart.plans.storage import read_by_day, write_by_day
 from ordermart.session import parallelism
 from ordermart.sources.feeds import read_orders, read_restaurants
@@ -72,15 +72,13 @@ def build_silver(orders: DataFrame, restaurants: DataFrame, path: str,
     the scan's clustering: the feed arrives in drop order, so a task touches few days.
     """
     spark = orders.sparkSession
-    small = fits_broadcast(restaurants.select("restaurant_id", "name", "cuisine"),
-                           broadcast_limit_bytes)
+    orders_counted, orders_obs = _count(orders, "orders")
+    restaurants_counted, restaurants_obs = _count(restaurants, "restaurants")
+    joined, small = enrich_at_scale(orders_counted, restaurants_counted, broadcast_limit_bytes)
+    enriched, silver_obs = _count(joined, "silver")
     # Re-cluster by day when the join shuffles, or when the input has fewer partitions
     # than the cluster has cores (a few large files): then the write runs in parallel.
     rebalance = not small or _input_partitions(orders) < parallelism(spark)
-    orders_counted, orders_obs = _count(orders, "orders")
-    restaurants_counted, restaurants_obs = _count(restaurants, "restaurants")
-    enriched, silver_obs = _count(
-        enrich_orders(orders_counted, restaurants_counted, broadcast=small), "silver")
     write_by_day(enriched, path, replace="table", rebalance=rebalance)
     table = read_by_day(spark, path, _enriched_schema(orders))
     return SilverResult(table, silver_obs.get["rows"], orders_obs.get["rows"],
