@@ -1,8 +1,8 @@
 """Command line: run the batch refresh or any job on a feed folder.
 
-    spark-submit -m ordermart refresh --orders ORDERS --restaurants RESTAURANTS \\
+    spark-submit --py-files ordermart.zip ordermart/__main__.py refresh --orders ORDERS --restaurants RESTAURANTS \\
         --silver SILVER_PATH --gold GOLD_PATH
-    spark-submit -m ordermart run city_dashboard --tables FEED_FOLDER [--out PATH]
+    spark-submit --py-files ordermart.zip ordermart/__main__.py run city_dashboard --tables FEED_FOLDER [--out PATH]
     python -m ordermart list
 
 ``run`` prints the job's rows (or writes them as Parquet with ``--out``). The session
