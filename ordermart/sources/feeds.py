@@ -61,22 +61,36 @@ def bind_by_name(df: DataFrame, schema: T.StructType, keep_extra: bool = True) -
 
 
 def read_typed(spark: SparkSession, path: str | list[str], schema: T.StructType,
-               fmt: str = "parquet", keep_extra: bool = True) -> DataFrame:
-    """Read ``path`` in ``fmt`` and bind it to ``schema`` by column name."""
+               fmt: str = "parquet", keep_extra: bool = True, infer: bool = False) -> DataFrame:
+    """Read ``path`` in ``fmt`` and bind it to ``schema`` by column name.
+
+    CSV is read with its header row and every value as text (``infer`` turns on Spark's
+    type inference, which costs an extra pass); the declared types then come from the
+    by-name casts. For files whose column order differs between files use
+    ``read_csv_drops``.
+    """
     paths = [path] if isinstance(path, str) else list(path)
-    return bind_by_name(spark.read.format(fmt).load(paths), schema, keep_extra)
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = (reader.option("header", "true").option("multiLine", "true")
+                  .option("escape", '"').option("inferSchema", str(infer).lower()))
+    return bind_by_name(reader.load(paths), schema, keep_extra)
 
 
-def read_orders(spark: SparkSession, path, fmt: str = "parquet") -> DataFrame:
-    return read_typed(spark, path, schemas.ORDERS, fmt)
+def read_orders(spark: SparkSession, path, fmt: str = "parquet", infer: bool = False) -> DataFrame:
+    """The orders feed typed by name; nothing filtered, trimmed or deduplicated."""
+    return read_typed(spark, path, schemas.ORDERS, fmt, infer=infer)
 
 
-def read_restaurants(spark: SparkSession, path, fmt: str = "parquet") -> DataFrame:
-    return read_typed(spark, path, schemas.RESTAURANTS, fmt)
+def read_restaurants(spark: SparkSession, path, fmt: str = "parquet", infer: bool = False) -> DataFrame:
+    """The restaurant snapshot typed by name; repeated keys stay."""
+    return read_typed(spark, path, schemas.RESTAURANTS, fmt, infer=infer)
 
 
-def read_restaurant_changes(spark: SparkSession, path, fmt: str = "parquet") -> DataFrame:
-    return read_typed(spark, path, schemas.RESTAURANT_CHANGES, fmt)
+def read_restaurant_changes(spark: SparkSession, path, fmt: str = "parquet",
+                            infer: bool = False) -> DataFrame:
+    """The restaurant change log typed by name; copies stay."""
+    return read_typed(spark, path, schemas.RESTAURANT_CHANGES, fmt, infer=infer)
 
 
 class FeedTables:

@@ -100,3 +100,20 @@ def test_csv_drops_bind_each_files_header(spark):
     assert got[3]["notes"] == "line one\nline two" and got[3]["batch_dt"] == "2-4-2026"
     assert got[3]["restaurant_id"] == 9 and got[3]["status"] == "PLACED"
     assert "dt" not in df.columns
+
+
+def test_csv_feeds_read_by_header_with_or_without_inference(spark):
+    root = tempfile.mkdtemp(prefix="csv-feed-")
+    # Made-up restaurant rows with columns in an unusual order and an extra column.
+    with open(f"{root}/restaurants.csv", "w") as fh:
+        fh.write("cuisine,name,restaurant_id,extra\n")
+        fh.write("Indian, Spice Hut ,1,x\n")
+        fh.write(",Wok Way,2,y\n")
+        fh.write("Thai,Bad Id,R3,z\n")
+    from ordermart.sources import read_restaurants
+    for infer in (False, True):
+        df = read_restaurants(spark, f"{root}/restaurants.csv", fmt="csv", infer=infer)
+        assert df.columns == schemas.RESTAURANTS.fieldNames() + ["extra"]
+        rows = {r["extra"]: r for r in df.collect()}
+        assert rows["x"]["restaurant_id"] == 1 and rows["x"]["name"] == " Spice Hut "
+        assert rows["y"]["cuisine"] is None and rows["z"]["restaurant_id"] is None
