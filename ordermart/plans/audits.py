@@ -170,8 +170,9 @@ def validate_feed(spark: SparkSession, orders: DataFrame, restaurants: DataFrame
     """Check every order row, write clean rows and quarantined rows in one pass, log
     the count per reason, and return the written rows.
 
-    The rows are written partitioned by ``valid``: ``valid=true`` is the clean table
-    (feed columns unchanged) and ``valid=false`` the quarantine table (with reasons).
+    The rows are written partitioned by ``valid``, so the feed is read once:
+    ``valid=true`` is the clean table and ``valid=false`` the quarantine table with the
+    reasons. ``clean_rows`` reads the clean table with exactly the feed columns.
     """
     checked = ops.validate_orders(orders, restaurants, broadcast=_small_keys(restaurants))
     checked.write.mode("overwrite").partitionBy("valid").parquet(path)
@@ -183,6 +184,11 @@ def validate_feed(spark: SparkSession, orders: DataFrame, restaurants: DataFrame
     return written
 
 
+def clean_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The clean table written by ``validate_feed``: valid rows, feed columns unchanged."""
+    return spark.read.parquet(f"{path.rstrip('/')}/valid=true").select(*columns)
+
+
 def orders_feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order row with its validity and the sorted list of rules it breaks."""
     feeds = load_feeds(spark, tables_dir)

@@ -117,3 +117,17 @@ def test_csv_feeds_read_by_header_with_or_without_inference(spark):
         rows = {r["extra"]: r for r in df.collect()}
         assert rows["x"]["restaurant_id"] == 1 and rows["x"]["name"] == " Spice Hut "
         assert rows["y"]["cuisine"] is None and rows["z"]["restaurant_id"] is None
+
+
+def test_validation_writes_clean_and_quarantine_tables(spark, data_root):
+    from ordermart.plans.audits import clean_rows, validate_feed
+    feeds_dir = os.path.join(data_root, "odd")
+    from ordermart.sources.feeds import load_feeds
+    feeds = load_feeds(spark, feeds_dir)
+    path = tempfile.mkdtemp(prefix="validated-")
+    written = validate_feed(spark, feeds.orders, feeds.restaurants, path)
+    clean = clean_rows(spark, path, feeds.orders.columns)
+    assert clean.columns == feeds.orders.columns
+    assert clean.count() == written.where("valid").count()
+    assert written.where("not valid and size(reasons) = 0").count() == 0
+    assert written.count() == feeds.orders.count()
