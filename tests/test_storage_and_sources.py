@@ -131,3 +131,14 @@ def test_validation_writes_clean_and_quarantine_tables(spark, data_root):
     assert clean.count() == written.where("valid").count()
     assert written.where("not valid and size(reasons) = 0").count() == 0
     assert written.count() == feeds.orders.count()
+
+
+def test_dated_input_folder_does_not_supply_the_day(spark):
+    root = tempfile.mkdtemp(prefix="dated-")
+    orders_df(spark).write.parquet(f"{root}/dt=2-4-2026")
+    orders = read_orders(spark, root)
+    assert "dt" in orders.columns
+    silver = enrich_orders(orders, restaurants_df(spark))
+    assert silver.columns.count("dt") == 1 and silver.columns[-3] == "dt"
+    days = {r["order_id"]: r["dt"] for r in silver.collect()}
+    assert days[5] == dt.date(2026, 4, 1) and days[14] is None
