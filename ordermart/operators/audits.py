@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import day_of, delivered, delivery_minutes, drop_date
+from ordermart.operators.enrich import split_hot_join
 from ordermart.schemas import ORDER_STATUSES
 
 # Row rules of the order feed, in ascending order of their names.
@@ -47,18 +48,24 @@ def known_ids(restaurants: DataFrame) -> DataFrame:
             .withColumn("_known", F.lit(True)))
 
 
-def with_known_flag(orders: DataFrame, restaurants: DataFrame, broadcast: bool = False) -> DataFrame:
-    """Orders plus ``_known``: true when the id exists in the snapshot. No fan-out."""
+def with_known_flag(orders: DataFrame, restaurants: DataFrame, broadcast: bool = False,
+                    hot_ids: list | None = None) -> DataFrame:
+    """Orders plus ``_known``: true when the id exists in the snapshot. No fan-out.
+
+    The distinct ids are broadcast when ``broadcast``; otherwise the join shuffles, with
+    the orders of ``hot_ids`` kept out of the shuffle."""
     keys = known_ids(restaurants)
     if broadcast:
         keys = F.broadcast(keys)
-    return (orders.join(keys, orders["restaurant_id"] == keys["_known_id"], "left")
-            .drop("_known_id"))
+        return (orders.join(keys, orders["restaurant_id"] == keys["_known_id"], "left")
+                .drop("_known_id"))
+    return split_hot_join(orders, keys, "restaurant_id", "_known_id", hot_ids or []).drop("_known_id")
 
 
-def validate_orders(orders: DataFrame, restaurants: DataFrame, broadcast: bool = False) -> DataFrame:
+def validate_orders(orders: DataFrame, restaurants: DataFrame, broadcast: bool = False,
+                    hot_ids: list | None = None) -> DataFrame:
     """All order columns plus ``valid`` and ``reasons`` (sorted rule names broken)."""
-    flagged = with_known_flag(orders, restaurants, broadcast)
+    flagged = with_known_flag(orders, restaurants, broadcast, hot_ids)
     rules = rule_conditions(F.col("_known"))
     reasons = F.array_compact(F.array(*[F.when(rules[n], F.lit(n)) for n in RULE_NAMES]))
     return (flagged.withColumn("reasons", reasons)
@@ -66,9 +73,10 @@ def validate_orders(orders: DataFrame, restaurants: DataFrame, broadcast: bool =
             .drop("_known"))
 
 
-def drop_quality(orders: DataFrame, restaurants: DataFrame, broadcast: bool = False) -> DataFrame:
+def drop_quality(orders: DataFrame, restaurants: DataFrame, broadcast: bool = False,
+                 hot_ids: list | None = None) -> DataFrame:
     """Per drop (batch_dt): rows and the number of rows breaking each monitored rule."""
-    flagged = with_known_flag(orders, restaurants, broadcast)
+    flagged = with_known_flag(orders, restaurants, broadcast, hot_ids)
     rules = rule_conditions(F.col("_known"))
     return flagged.groupBy("batch_dt").agg(
         F.count(F.lit(1)).alias("rows"),

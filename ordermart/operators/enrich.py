@@ -50,24 +50,31 @@ def enrich_orders(orders: DataFrame, restaurants: DataFrame, key: str = "restaur
     return attach_restaurants(with_day(orders), restaurants, key, broadcast)
 
 
+def split_hot_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                   hot_ids: list, condition=None) -> DataFrame:
+    """Left outer join on ``left_key == right_key`` (and ``condition(l, r)``), with the
+    rows of a few hot keys joined to a broadcast of only their right-side rows and all
+    other rows joined with a shuffle. The result has the rows of the plain join."""
+
+    def on(lhs: DataFrame, rhs: DataFrame):
+        cond = lhs[left_key] == rhs[right_key]
+        return cond if condition is None else cond & condition(lhs, rhs)
+
+    if not hot_ids:
+        return left.join(right, on(left, right), "left")
+    hot = F.coalesce(F.col(left_key).isin(hot_ids), F.lit(False))
+    hot_left, cold_left = left.where(hot), left.where(~hot)
+    hot_right = F.broadcast(right.where(F.col(right_key).isin(hot_ids)))
+    cold_right = right.where(~F.col(right_key).isin(hot_ids))
+    return (hot_left.join(hot_right, on(hot_left, hot_right), "left")
+            .unionByName(cold_left.join(cold_right, on(cold_left, cold_right), "left")))
+
+
 def attach_restaurants_split(orders: DataFrame, restaurants: DataFrame, hot_ids: list,
                              key: str = "restaurant_id") -> DataFrame:
     """``attach_restaurants`` for a restaurant table too large to broadcast, with the
-    orders of a few hot restaurants kept out of the shuffle.
-
-    Orders of ``hot_ids`` join a broadcast of just those restaurants' rows; all other
-    orders (NULL ids included) join the rest of the table with a shuffle. The union has
-    exactly the rows and columns of the plain left join.
-    """
-    if not hot_ids:
-        return attach_restaurants(orders, restaurants, key)
+    orders of a few hot restaurants kept out of the shuffle (see ``split_hot_join``)."""
     lookup = restaurant_lookup(restaurants, key)
-    hot_lookup = F.broadcast(lookup.where(F.col("_key").isin(hot_ids)))
-    cold_lookup = lookup.where(~F.col("_key").isin(hot_ids))
     dropped = {"restaurant_name", "cuisine"}
     left = orders.select(*[quoted(c) for c in orders.columns if c not in dropped])
-    hot = F.coalesce(F.col(key).isin(hot_ids), F.lit(False))
-    hot_orders, cold_orders = left.where(hot), left.where(~hot)
-    hot_rows = hot_orders.join(hot_lookup, hot_orders[key] == hot_lookup["_key"], "left")
-    cold_rows = cold_orders.join(cold_lookup, cold_orders[key] == cold_lookup["_key"], "left")
-    return hot_rows.drop("_key").unionByName(cold_rows.drop("_key"))
+    return split_hot_join(left, lookup, key, "_key", hot_ids).drop("_key")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import audits as ops
 from ordermart.operators.versions import latest_versions
-from ordermart.plans.sizing import fits_broadcast
+from ordermart.plans.common import hot_restaurants
+from ordermart.plans.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
 from ordermart.session import output_dir
 from ordermart.sources.feeds import load_feeds
 
@@ -161,12 +162,17 @@ FROM k GROUP BY name_key HAVING count(DISTINCT name) >= 2
 """
 
 
-def _small_keys(restaurants: DataFrame) -> bool:
-    return fits_broadcast(restaurants.select("restaurant_id"))
+def _known_id_join(orders: DataFrame, restaurants: DataFrame,
+                   broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> dict:
+    """How to join orders to the snapshot's ids: broadcast when the ids' measured size
+    allows, otherwise a shuffle with the hot restaurants' orders split off."""
+    if fits_broadcast(restaurants.select("restaurant_id"), broadcast_limit_bytes):
+        return {"broadcast": True}
+    return {"broadcast": False, "hot_ids": hot_restaurants(orders)}
 
 
 def validate_feed(spark: SparkSession, orders: DataFrame, restaurants: DataFrame,
-                  path: str) -> DataFrame:
+                  path: str, broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Check every order row, write clean rows and quarantined rows in one pass, log
     the count per reason, and return the written rows.
 
@@ -174,7 +180,8 @@ def validate_feed(spark: SparkSession, orders: DataFrame, restaurants: DataFrame
     ``valid=true`` is the clean table and ``valid=false`` the quarantine table with the
     reasons. ``clean_rows`` reads the clean table with exactly the feed columns.
     """
-    checked = ops.validate_orders(orders, restaurants, broadcast=_small_keys(restaurants))
+    checked = ops.validate_orders(orders, restaurants,
+                                  **_known_id_join(orders, restaurants, broadcast_limit_bytes))
     checked.write.mode("overwrite").partitionBy("valid").parquet(path)
     written = spark.read.parquet(path).withColumn("valid", F.col("valid").cast("boolean"))
     for row in (written.where(~F.col("valid"))
@@ -220,7 +227,7 @@ def drop_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop, rows breaking each monitored rule; appended to a monitoring table."""
     feeds = load_feeds(spark, tables_dir)
     metrics = ops.drop_quality(feeds.orders, feeds.restaurants,
-                               broadcast=_small_keys(feeds.restaurants))
+                               **_known_id_join(feeds.orders, feeds.restaurants))
     path = output_dir(spark, "drop_quality")
     metrics.write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*metrics.columns)

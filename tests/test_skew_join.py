@@ -32,3 +32,17 @@ def test_silver_write_through_the_split_join(spark, data_root):
                           broadcast_limit_bytes=1000)
     assert not result.broadcast and result.orders_rows == 31113
     assert_same(result.table, tables, ENRICHED_ORDERS_SQL)
+
+
+def test_as_of_and_validation_through_the_split_join(spark, data_root):
+    from ordermart.plans.audits import ORDERS_FEED_VALIDATION_SQL, validate_feed
+    from ordermart.plans.dimension import ORDERS_ENRICHED_AS_OF_SQL, enrich_orders_as_of
+    tables = os.path.join(data_root, "odd")
+    feeds = load_feeds(spark, tables)
+    as_of = enrich_orders_as_of(feeds.orders, feeds.restaurants, feeds.changes, broadcast_limit_bytes=0)
+    assert "Union" in as_of._jdf.queryExecution().sparkPlan().toString()
+    assert_same(as_of, tables, ORDERS_ENRICHED_AS_OF_SQL)
+    written = validate_feed(spark, feeds.orders, feeds.restaurants,
+                            tempfile.mkdtemp(prefix="validated-split-"), broadcast_limit_bytes=0)
+    assert_same(written.select("order_id", "ingested_at", "valid", "reasons"), tables,
+                ORDERS_FEED_VALIDATION_SQL)
