@@ -142,3 +142,12 @@ def test_dated_input_folder_does_not_supply_the_day(spark):
     assert silver.columns.count("dt") == 1 and silver.columns[-3] == "dt"
     days = {r["order_id"]: r["dt"] for r in silver.collect()}
     assert days[5] == dt.date(2026, 4, 1) and days[14] is None
+
+
+def test_refresh_reraises_instead_of_reporting_success(spark):
+    import pytest
+    from ordermart.plans.refresh import refresh
+    root = tempfile.mkdtemp(prefix="refresh-missing-")
+    with pytest.raises(Exception):
+        refresh(spark, f"{root}/no_orders", f"{root}/no_restaurants", f"{root}/silver", f"{root}/gold")
+    assert not os.path.exists(f"{root}/gold")
