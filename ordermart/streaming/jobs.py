@@ -2,7 +2,9 @@
 
 The feed arrives as files in a drop folder; ``read_order_stream`` reads it with the
 declared schema. Every job keeps its progress in a checkpoint folder, so stopping and
-starting it again with the same checkpoint resumes where it stopped:
+starting it again with the same checkpoint resumes where it stopped. By default a job
+processes what has arrived and stops (``availableNow``); with ``interval`` it keeps
+running and returns the query handle:
 
 * append-only results (enriched rows, de-duplicated rows) go to a Parquet file sink,
   whose commit log makes each micro-batch's files visible exactly once;
@@ -62,18 +64,32 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def _start(writer, interval: str | None, path: str | None = None) -> StreamingQuery | None:
+    """Run until caught up (``interval`` None) or keep running every ``interval``
+    (for example ``"5 minutes"``) and return the running query."""
+    if interval is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=interval)
+    query = writer.start(path) if path else writer.start()
+    if interval is not None:
+        return query
+    run_until_caught_up(query)
+    return None
+
+
 def enrich_to_table(spark: SparkSession, source: str, restaurants: DataFrame, sink: str,
-                    checkpoint: str) -> None:
+                    checkpoint: str, interval: str | None = None) -> StreamingQuery | None:
     """Enrich every order row as it arrives and append it to a day-partitioned table."""
     small = fits_broadcast(restaurants.select("restaurant_id", "name", "cuisine"))
     rows = enrich_orders(read_order_stream(spark, source), restaurants, broadcast=small)
-    query = (rows.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).partitionBy("dt")
-             .trigger(availableNow=True).start(sink))
-    run_until_caught_up(query)
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).partitionBy("dt"))
+    return _start(writer, interval, sink)
 
 
-def dedup_to_table(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
+def dedup_to_table(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                   interval: str | None = None) -> StreamingQuery | None:
     """Pass each received order version once: copies with the same order id and
     ingestion time are dropped. State is kept for an hour of ingestion time."""
     rows = (read_order_stream(spark, source)
@@ -81,10 +97,9 @@ def dedup_to_table(spark: SparkSession, source: str, sink: str, checkpoint: str)
             .withWatermark("_arrived", COPIES_WITHIN)
             .dropDuplicates(["order_id", "ingested_at", "_arrived"])
             .drop("_arrived"))
-    query = (rows.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(sink))
-    run_until_caught_up(query)
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, interval, sink)
 
 
 def _merge_each_batch(spark: SparkSession, path: str, schema: T.StructType, key: list[str],
@@ -100,17 +115,15 @@ LATEST_STATUS = T.StructType(schemas.ORDERS.fields + [T.StructField("dt", T.Date
 
 
 def latest_status_to_table(spark: SparkSession, source: str, path: str, checkpoint: str,
-                           table: str | None = None) -> DataFrame:
+                           table: str | None = None, interval: str | None = None) -> DataFrame:
     """Keep a table with the latest received version of every order, upserted per
     micro-batch. Returns the table's current rows (feed columns)."""
     table = table or f"latest_orders_{uuid.uuid4().hex[:8]}"
     qualified = create_keyed_table(spark, LATEST_STATUS, path, DATABASE, table)
     merge = _merge_each_batch(spark, path, LATEST_STATUS, ["order_id"], qualified,
                               "ingested_at", with_day)
-    query = (read_order_stream(spark, source).writeStream
-             .foreachBatch(merge).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    _start(read_order_stream(spark, source).writeStream
+           .foreachBatch(merge).option("checkpointLocation", checkpoint), interval)
     return read_by_day(spark, path, LATEST_STATUS).drop("dt")
 
 
@@ -132,7 +145,7 @@ HOURLY_GMV = T.StructType([
 
 
 def hourly_gmv_to_table(spark: SparkSession, source: str, path: str, checkpoint: str,
-                        table: str | None = None) -> DataFrame:
+                        table: str | None = None, interval: str | None = None) -> DataFrame:
     """Delivered orders and value per city and hour of order time, kept up to date per
     micro-batch in a table partitioned by the window's day."""
     ts = F.col("order_ts")
@@ -149,9 +162,8 @@ def hourly_gmv_to_table(spark: SparkSession, source: str, path: str, checkpoint:
     qualified = create_keyed_table(spark, HOURLY_GMV, path, DATABASE, table)
     merge = _merge_each_batch(spark, path, HOURLY_GMV, ["city", "window_start"], qualified, None,
                               day_in_key=True)
-    query = (windows.writeStream.outputMode("update").foreachBatch(merge)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    _start(windows.writeStream.outputMode("update").foreachBatch(merge)
+           .option("checkpointLocation", checkpoint), interval)
     return read_by_day(spark, path, HOURLY_GMV).drop("dt")
 
 
@@ -165,7 +177,7 @@ CITY_DAY_LATE = T.StructType([
 
 
 def city_day_late_rate_to_table(spark: SparkSession, source: str, path: str, checkpoint: str,
-                                table: str | None = None) -> DataFrame:
+                                table: str | None = None, interval: str | None = None) -> DataFrame:
     """Late-delivery rate per city and order day, kept up to date per micro-batch."""
     days = (_delivered_stream(spark, source)
             .groupBy("city", F.window("_event", "1 day"), F.to_date("order_ts").alias("dt"))
@@ -178,7 +190,6 @@ def city_day_late_rate_to_table(spark: SparkSession, source: str, path: str, che
     qualified = create_keyed_table(spark, CITY_DAY_LATE, path, DATABASE, table)
     merge = _merge_each_batch(spark, path, CITY_DAY_LATE, ["dt", "city"], qualified, None,
                               day_in_key=True)
-    query = (days.writeStream.outputMode("update").foreachBatch(merge)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    _start(days.writeStream.outputMode("update").foreachBatch(merge)
+           .option("checkpointLocation", checkpoint), interval)
     return read_by_day(spark, path, CITY_DAY_LATE)
