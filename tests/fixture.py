@@ -1,4 +1,7 @@
-"""A 15-order fixture whose rows each target one rule of the jobs."""
+"""A 15-order fixture whose rows each target one rule of the jobs.
+
+All restaurants, orders and values here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -15,6 +15,7 @@ def _drop(spark, rows, folder):
     spark.createDataFrame(rows, schemas.ORDERS).coalesce(1).write.parquet(folder)
 
 
+# Order rows made up for the test.
 def _row(order_id, ingested, status="DELIVERED", city="Pune", value="10.00", late=0, hour=12):
     day = dt.datetime(2026, 4, 1, hour, 5)
     return (order_id, 7, city, day, day + dt.timedelta(minutes=20), status, Decimal(value), late,
