@@ -30,6 +30,9 @@ def recommended_conf(shuffle_partitions: int = 200,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # Checkpoints cut the lineage of merges and iterative jobs; let Spark delete
+        # them once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
 
