@@ -2,7 +2,8 @@
 
 Patterns used for scale:
 * exact percentiles and medians come from a histogram (one row per group and distinct
-  value), so the ordered window runs over distinct values, not over all rows;
+  value) whose running counts are split into value bands, so no window runs over all
+  rows or all distinct values of a group;
 * ranks inside a large group are split into value bands: a band's offset is the number
   of rows in higher bands, and rows are ranked only within their band;
 * shares divide by a group total computed with a group-by and joined back.
@@ -123,13 +124,34 @@ def flag_vs_threshold(orders: DataFrame, late_after_mins: float = 30) -> DataFra
                  F.count_if(over & ~flag).alias("threshold_only")))
 
 
+def _value_band(value: Column, bands_per_doubling: int = 8) -> Column:
+    """A band number that never decreases as ``value`` grows (negative values included)."""
+    v = value.cast("double")
+    magnitude = F.floor(F.log2(F.abs(v) + F.lit(1.0)) * F.lit(bands_per_doubling))
+    return (F.signum(v) * magnitude).cast("long")
+
+
 def _histogram(df: DataFrame, group: str, value: Column) -> DataFrame:
-    """(group, v, n, cum, total): counts per distinct value with running counts."""
+    """(group, v, n, cum, total): counts per distinct value with running counts.
+
+    The running count is split by value bands: a band's offset is the count of all lower
+    bands of the group (a window over bands only), plus a running count inside the band,
+    so no single task orders all distinct values of a large group.
+    """
     hist = df.groupBy(group, value.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    ordered = Window.partitionBy(group).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    banded = hist.withColumn("_band", _value_band(F.col("v")))
+    bands = banded.groupBy(group, "_band").agg(F.sum("n").alias("_band_n"))
+    lower = Window.partitionBy(group).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(group)
-    return (hist.withColumn("cum", F.sum("n").over(ordered))
-            .withColumn("total", F.sum("n").over(whole)))
+    offsets = bands.select(
+        F.col(group).alias("_g"), F.col("_band").alias("_b"),
+        F.coalesce(F.sum("_band_n").over(lower), F.lit(0)).alias("_offset"),
+        F.sum("_band_n").over(whole).alias("total"))
+    same = banded[group].eqNullSafe(offsets["_g"]) & (banded["_band"] == offsets["_b"])
+    inside = Window.partitionBy(group, "_band").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    return (banded.join(offsets, same)
+            .withColumn("cum", F.col("_offset") + F.sum("n").over(inside))
+            .drop("_band", "_offset", "_g", "_b"))
 
 
 def _value_at_rank(rank: Column, name: str) -> Column:

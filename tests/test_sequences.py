@@ -75,3 +75,23 @@ def test_banded_rank_equals_count_of_greater_values(spark):
     for city, rid, value in rows:
         expected = 1 + sum(1 for c, _, v in rows if c == city and v > value)
         assert got[(city, rid)] == expected
+
+
+def test_percentiles_and_medians_equal_brute_force(spark):
+    import math
+    from pyspark.sql import functions as F
+    from ordermart.operators.analytics import median_by, percentiles_by
+    random.seed(21)
+    rows = [(g, random.choice([-300, -1, 0, 0, 1, 59, 60, 61, 1800, 86400]) + random.randint(-5, 5) * 7)
+            for g in ("x", "y", None) for _ in range(random.randint(1, 500))]
+    df = spark.createDataFrame(rows, "g string, v long")
+    pct = {r["g"]: r for r in percentiles_by(df, "g", F.col("v"), {"p50": 50, "p90": 90}).collect()}
+    med = {r["g"]: r["m"] for r in median_by(df, "g", F.col("v"), "n", "m").collect()}
+    for g in ("x", "y", None):
+        vals = sorted(v for gg, v in rows if gg == g)
+        n = len(vals)
+        assert pct[g]["n"] == n
+        assert pct[g]["p50"] == vals[math.ceil(0.5 * n) - 1]
+        assert pct[g]["p90"] == vals[math.ceil(0.9 * n) - 1]
+        middle = (vals[(n - 1) // 2] + vals[n // 2]) / 2
+        assert med[g] == middle
