@@ -111,10 +111,6 @@ def with_centres(segments: DataFrame, centres: list[list[float]]) -> DataFrame:
 # estimates), so a city or restaurant holding a large share of the orders is combined
 # on the map side and never collected into one task.
 
-def _same_city(left: DataFrame, right: DataFrame) -> Column:
-    return left["city"].eqNullSafe(right["city"])
-
-
 def _centre(col: Column, median: bool) -> Column:
     return F.percentile_approx(col, 0.5, 10000) if median else F.avg(col)
 
@@ -144,7 +140,7 @@ def fit_city_hour_restaurant(train: DataFrame, median: bool, hour_weight: float
     return by_city, cells, by_restaurant, float(overall)
 
 
-def predict_city_hour_restaurant(rows: DataFrame, fitted) -> Column:
+def predict_city_hour_restaurant(rows: DataFrame, fitted) -> DataFrame:
     """``rows`` with ``_pred`` from a fitted city/hour/restaurant model."""
     by_city, cells, by_restaurant, overall = fitted
     c = by_city.withColumnRenamed("city", "_c1")
