@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans.common import daily_metrics
+from ordermart.plans.common import DAILY_RESTAURANT_METRICS_SQL, daily_metrics
 
 WAREHOUSE_DATABASE = "delivery_warehouse"
 
@@ -59,3 +59,6 @@ def gold_export_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics = daily_metrics(spark, tables_dir)
     qualified = export_daily_metrics(metrics, table)
     return spark.table(qualified).select(*metrics.columns)
+
+
+GOLD_EXPORT_TO_WAREHOUSE_SQL = DAILY_RESTAURANT_METRICS_SQL
