@@ -24,7 +24,7 @@ LENGTH, GRAM = 400, 16
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct ``_cut``: kept binary, n_tokens (bytes), n_removed and n_spans.
+    """``docs`` with its text replaced by ``_cut``: kept binary, n_tokens (bytes), n_removed, n_spans.
 
     A byte is removed if it lies in a string of ``length`` bytes that also starts anywhere
     else, in this or another text; matches may overlap, and no copy stays. Texts are read as
@@ -67,9 +67,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, whole_character
         return ([own[i:j] for i, j in zip(ends, ends[1:])], np.diff(rows), np.diff(rows) - np.diff(left), np.diff(spans))
 
     keyed, total = windows.keyed(docs, id_col, text_col)
-    keyed = keyed.withColumn("_text", F.col(text_col))
-    spans = windows.repeated_spans(keyed.select("_id", "_part", "_text"), total, cut, judge)
-    return windows.kept_texts(windows.with_spans(keyed, spans), keep, "binary")
+    texts = keyed.select("_id", "_part", F.col(text_col).alias("_text"))
+    spans = windows.repeated_spans(texts, total, cut, judge)
+    return windows.kept_texts(windows.with_spans(keyed, spans), text_col, keep, "binary")
 
 
 def dedup_document_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:

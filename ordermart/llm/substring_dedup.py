@@ -20,7 +20,7 @@ WINDOW, GRAM = 13, 2
 
 def remove_repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct ``_cut``: kept string, n_tokens, n_removed and n_spans.
+    """``docs`` with its text replaced by ``_cut``: kept string, n_tokens, n_removed and n_spans.
 
     Words are runs of bytes other than space and U+0009 to U+000D. A word is removed if it
     lies in ``window`` consecutive words that also start in a document with a smaller id;
@@ -32,7 +32,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "
     def cut(text, rows):
         begin, end = windows.words(text, rows)
         firsts = np.searchsorted(begin, rows)
-        grams = Fingerprints(Fingerprints.of_bytes(text, 0).ranges(begin, end), 0).sliding(GRAM)
+        grams = Fingerprints(Fingerprints.of_bytes(text, 0).ranges(begin, end)).sliding(GRAM)
         runs = windows.window_runs(grams, firsts, window, GRAM)
         return runs, firsts, begin[runs[0]], end[runs[0] + runs[1] + window - 2]
 
@@ -43,7 +43,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "
         first = np.cumsum(counts) - counts
         string = np.repeat(np.arange(len(counts)), counts)
         at = np.arange(len(string)) + (firsts[:-1] - first)[string]
-        digits = [Fingerprints(Fingerprints.of_bytes(bucket.text, s).ranges(begin, end), s).sliding(window)[at]
+        digits = [Fingerprints(Fingerprints.of_bytes(bucket.text, s).ranges(begin, end)).sliding(window)[at]
                   for s in (1, 2)]
         members, starts = windows.equal_windows(*digits)
 
@@ -76,9 +76,9 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "
                 np.diff(firsts) - np.diff(left), np.diff(np.append(0, np.cumsum(gone))[firsts]))
 
     keyed, total = windows.keyed(docs, id_col, text_col)
-    keyed = keyed.withColumn("_text", F.col(text_col))
-    spans = windows.repeated_spans(keyed.select("_id", "_part", "_text"), total, cut, judge)
-    return windows.kept_texts(windows.with_spans(keyed, spans), keep, "string")
+    texts = keyed.select("_id", "_part", F.col(text_col).alias("_text"))
+    spans = windows.repeated_spans(texts, total, cut, judge)
+    return windows.kept_texts(windows.with_spans(keyed, spans), text_col, keep, "string")
 
 
 def dedup_document_words(spark: SparkSession, tables_dir: str) -> DataFrame:

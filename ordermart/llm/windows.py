@@ -8,7 +8,7 @@ A bucket then sees every copy of its windows.
 
 Within a bucket, callers compare windows by fingerprints: sums of token hashes by powers of
 an odd number, modulo 2**64, of which any range can be read off prefix sums. They use two
-that are independent, 128 bits, so that false matches don't occur in any real corpus.
+with independent random token hashes, 128 bits, so that false matches don't occur in any real corpus.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from ordermart.llm.batches import pieces
 from ordermart.session import cut_lineage
 
 #: Text that a task cuts into runs at a time, and text that a bucket holds, in bytes.
-PIECE_BYTES, BUCKET_BYTES = 2 << 20, 6 << 20
+PIECE_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20
 #: Bytes that travel for each byte of text.
 COPIES = 3
 
@@ -36,7 +36,10 @@ _BLOCK = "bucket int, strings binary, sizes binary, which binary, ids binary, pa
 _SPAN = "id long, part long, begin int, end int"
 
 
-@lru_cache(maxsize=8)
+_BASE = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=2)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1
@@ -57,18 +60,18 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 
 class Fingerprints:
-    """Fingerprints of any range of a sequence of 64-bit token values."""
+    """Fingerprints of any range of a sequence of random 64-bit token values."""
 
-    def __init__(self, values: np.ndarray, seed: int):
-        base = (0x9E3779B97F4A7C15 + 0xA24BAED4963EE407 * seed | 1) % (1 << 64)
-        size = 1 << max(10, len(values).bit_length())  # few sizes, so that the tables are reused
-        self.inverse = _powers(pow(base, -1, 1 << 64), size)
+    def __init__(self, values: np.ndarray):
+        size = -(-(len(values) + 1) // (1 << 20)) << 20  # few sizes, so that the tables are reused
+        self.inverse = _powers(pow(_BASE, -1, 1 << 64), size)
+        values *= _powers(_BASE, size)[:len(values)]
         self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _powers(base, size)[:len(values)], out=self.sums[1:])
+        np.cumsum(values, out=self.sums[1:])
 
     @classmethod
     def of_bytes(cls, text: np.ndarray, seed: int) -> Fingerprints:
-        return cls(_byte_values(seed)[text], seed)
+        return cls(_byte_values(seed)[text])
 
     def ranges(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         return scrambled((self.sums[end] - self.sums[begin]) * self.inverse[begin])
@@ -177,6 +180,8 @@ def repeated_spans(docs: DataFrame, total_bytes: int, cut: Callable, judge: Call
         for b in pieces(batches, "_text", PIECE_BYTES):
             text, rows = text_bytes(b["_text"])
             (first, _, least, row), firsts, begin, end = cut(text, rows)
+            if not len(first):
+                continue
             bucket = (least >> np.uint64(20)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             own, bucket, row = text.tobytes(), bucket[order], row[order]
@@ -190,11 +195,10 @@ def repeated_spans(docs: DataFrame, total_bytes: int, cut: Callable, judge: Call
                 which = [known.setdefault(own[s:e], len(known)) for s, e in spans[i:j]]
                 out.append((int(bucket[i]), pack(b"".join(known)), *map(pack, (
                     np.array([*map(len, known)], np.int32), np.array(which, np.int32), ids[i:j], part[i:j], place[i:j]))))
-            if out:
-                numbers, *packed = zip(*out)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(numbers, pa.int32()), *(pa.array(x, pa.binary()) for x in packed)],
-                    names=["bucket", "strings", "sizes", "which", "ids", "parts", "firsts"])
+            numbers, *packed = zip(*out)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(numbers, pa.int32()), *(pa.array(x, pa.binary()) for x in packed)],
+                names=["bucket", "strings", "sizes", "which", "ids", "parts", "firsts"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -302,11 +306,13 @@ def covered(spans: pa.Array, firsts: np.ndarray) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
-def kept_texts(docs: DataFrame, cut: Callable, kind: str) -> DataFrame:
-    """``docs`` of ``with_spans`` with a struct ``_cut`` (kept, n_tokens, n_removed, n_spans).
+def kept_texts(docs: DataFrame, text_col: str, cut: Callable, kind: str) -> DataFrame:
+    """``docs`` of ``with_spans`` with ``text_col`` replaced by a struct ``_cut`` (kept, n_tokens,
+    n_removed, n_spans).
 
     ``cut(text, rows, spans)`` returns these four as lists, for the rows of a batch.
     """
+    docs = docs.withColumnRenamed(text_col, "_text")
     names = [c for c in docs.columns if c not in ("_id", "_part", "_spans", "_text")]
     schema = docs.select(*(F.col(f"`{c}`") for c in names), F.lit(None).cast(
         f"struct<kept: {kind}, n_tokens: bigint, n_removed: bigint, n_spans: bigint>").alias("_cut")).schema

@@ -79,7 +79,7 @@ def test_odd_rows(spark):
     frame = spark.createDataFrame(rows, SCHEMA + ", which string, id int")
     got = defaultdict(list)
     words = remove_repeated_words(frame)
-    assert words.columns == ["doc_id", "text", "which", "id", "_cut"]
+    assert words.columns == ["doc_id", "which", "id", "_cut"]
     for r in words.select("doc_id", "_cut.kept").collect():
         got[r.doc_id].append(r.kept)
     assert {k: sorted(v) for k, v in got.items()} == {1: [text, text], None: ["", "b"], 2: ["c", "d"]}
