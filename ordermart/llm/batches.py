@@ -13,6 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+#: Rows of a piece, so that a row's number fits 16 bits.
+MOST_ROWS = 1 << 16
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in pieces whose ``column`` holds up to ``most_bytes``.
 
@@ -25,6 +29,6 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> I
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+            stop = max(start + 1, min(start + MOST_ROWS, int(np.searchsorted(ends, before + most_bytes, "right"))))
             yield batch.slice(start, stop - start)
             start = stop
