@@ -36,8 +36,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 RUNS, TOKENS, SMALL, SPLITS = 10, 64, 400, 2
 #: Share of equal sketch bytes that makes a candidate: 4 standard deviations below ``SIMILARITY``.
 LIKE = 0.6
-#: Text of a block within a group, in bytes.
-BLOCK_BYTES = 4 << 20
+#: Text of a block within a group, in bytes, and its number of texts.
+BLOCK_BYTES, BLOCK_TEXTS = 4 << 20, 1500
 
 
 def shingle_sets(text: np.ndarray, rows: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -238,8 +238,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
         F.col("n").alias("id"), F.col("component_id").alias("unit"))
 
     inside = texts.join(small_side(cut_lineage(groups)), texts["doc_id"] == F.col("id")).select("unit", "id", "text")
-    sizes = cut_lineage(inside.groupBy("unit").agg(F.sum(F.octet_length("text")).alias("bytes")))
-    blocks = sizes.select("unit", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
+    sizes = inside.groupBy("unit").agg(F.greatest(
+        F.sum(F.octet_length("text")) / BLOCK_BYTES, F.count(F.lit(1)) / BLOCK_TEXTS).alias("size"))
+    blocks = cut_lineage(sizes.select("unit", F.ceil("size").cast("int").alias("blocks")))
     placed = inside.join(small_side(blocks), "unit").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     units = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "unit", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "block", "text")
