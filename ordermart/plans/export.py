@@ -25,10 +25,12 @@ def export_daily_metrics(metrics: DataFrame, table: str, jdbc_url: str | None =
     """Write ``metrics`` to the warehouse table ``table``; returns where it went.
 
     ``replace`` is ``"table"`` (replace everything) or ``"days"`` (replace the days present,
-    catalog target only).
+    catalog target only; with a database it raises an error).
     """
     spark = metrics.sparkSession
     if jdbc_url is not None:
+        if replace != "table":
+            raise ValueError("a database table can only be replaced as a whole")
         writer = (metrics.coalesce(num_partitions).write.format("jdbc")
                   .option("url", jdbc_url).option("dbtable", table)
                   .option("truncate", "true").option("batchsize", 10000))

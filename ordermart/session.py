@@ -41,8 +41,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job outputs.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is
-    set, as in a local session, a folder under the SQL warehouse is registered as the
-    checkpoint folder so that later calls agree.
+    set in a local session, a folder under the SQL warehouse is registered as the
+    checkpoint folder so that later calls agree. On a cluster that is an error: its
+    default would be a folder on one machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -51,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
+    if context is not None and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if context is not None:
         context.setCheckpointDir(fallback)
