@@ -15,6 +15,7 @@ the task: a group of n documents never becomes n * n rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -120,7 +121,13 @@ def least_reachable(linked: np.ndarray) -> np.ndarray:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Brute force within each small bucket; the rows come bucket by bucket."""
-    rows = (r for b in batches for r in zip(b["node"].to_pylist(), b["id"].to_pylist(), b["sketch"].to_pylist()))
+    def shared(b: pa.RecordBatch) -> pa.RecordBatch:
+        """``b`` without the rows that are alone in their bucket; its ends stay, as their bucket may go on."""
+        same = np.diff(b["node"].to_numpy()) == 0
+        return b.filter(pa.array(np.append(True, same) | np.append(same, True)))
+
+    rows = (r for b in map(shared, (b for b in batches if b.num_rows))
+            for r in zip(b["node"].to_pylist(), b["id"].to_pylist(), b["sketch"].to_pylist()))
     ids, roots = [], []
     for _, own in groupby(rows, key=lambda r: r[0]):
         _, member, sketch = zip(*own)
@@ -148,23 +155,27 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     ``sets`` has id, tokens and sketch.
     """
     node = "node long, id long, sketch binary"
-    rows, found = cut_lineage(sets.mapInArrow(_start, node)), None
+    rows, small, found = cut_lineage(sets.mapInArrow(_start, node)), [], []
+    # The pivot is another one in each bucket, so that no pair hangs on one choice.
+    chance = F.xxhash64("node", "id")
     while True:
-        # The pivot is another one in each bucket, so that no pair hangs on one choice.
-        order = F.struct(F.xxhash64("node", "id"), "id", "sketch")
-        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first")).where("n > 1")
-        sizes = cut_lineage(sizes.select("node", "n", F.when(F.col("n") > SMALL, F.col("first.id")).alias("pivot"),
-                                         F.when(F.col("n") > SMALL, F.col("first.sketch")).alias("pivot_sketch")))
-        small = rows.join(sizes.where("pivot is null").select("node"), "node")
-        parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        links = small.repartition(parts, "node").sortWithinPartitions("node").mapInArrow(_compare, "id long, pivot long")
-        found = links if found is None else found.unionByName(links)
-        large = sizes.where("pivot is not null")
+        large = cut_lineage(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min(chance).alias("least"))
+                            .where(F.col("n") > SMALL).drop("n"))
         if large.isEmpty():
-            return found
-        split = cut_lineage(rows.join(small_side(large.drop("n")), "node").mapInArrow(_split, node + ", pivot long"))
-        found = found.unionByName(split.where("pivot is not null").select("id", "pivot"))
+            break
+        large = small_side(large)
+        small.append(rows.join(large, "node", "left_anti"))
+        inside = rows.join(large, "node")
+        pivots = inside.where(chance == F.col("least")).groupBy("node").agg(F.min(F.struct("id", "sketch")).alias("p"))
+        pivots = cut_lineage(pivots.select("node", F.col("p.id").alias("pivot"), F.col("p.sketch").alias("pivot_sketch")))
+        split = cut_lineage(inside.drop("least").join(small_side(pivots), "node").mapInArrow(_split, node + ", pivot long"))
+        found.append(split.where("pivot is not null").select("id", "pivot"))
         rows = split.where("pivot is null").drop("pivot")
+    # Buckets of all levels are compared in one pass.
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = reduce(DataFrame.unionByName, small, rows)
+    links = small.repartition(parts, "node").sortWithinPartitions("node").mapInArrow(_compare, "id long, pivot long")
+    return reduce(DataFrame.unionByName, found, links)
 
 
 def _exact(similarity: float):
