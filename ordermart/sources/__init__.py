@@ -4,12 +4,12 @@ from ordermart.sources.feeds import (
     FeedTables,
     bind_by_name,
     load_feeds,
+    read_csv_drops,
     read_orders,
     read_restaurant_changes,
     read_restaurants,
     read_typed,
 )
-from ordermart.sources.csv_drops import read_csv_drops
 
 __all__ = [
     "FeedTables",

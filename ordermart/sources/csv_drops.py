@@ -1,53 +1,44 @@
-"""Read daily drop folders of header CSV files, binding columns by each file's header.
+"""Read header CSV files by column name, each file by its own header.
 
-Spark's CSV reader takes column names from one header and binds every other file by
-position, so drops written with a different column order would silently swap values.
-Here every record is read positionally, each file's own header (its first record) is
-found, and the values are re-bound by name through a join on the file name. The header
-table has one row per file and everything stays inside Spark.
+Spark's CSV reader takes the column names from one file and binds every other file by
+position, so files with another column order would silently swap values. Here files with
+the same header are read together, and the parts are united by name. Only file names and
+headers reach the driver, and the rows are read once.
 """
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart import schemas
-from ordermart.sources.feeds import bind_by_name
+#: Headers read at a time.
+HEADER_THREADS = 16
 
 
-def read_csv_drops(spark: SparkSession, paths: str | list[str],
-                   schema: T.StructType = schemas.ORDERS, width: int | None = None) -> DataFrame:
-    """Rows of all CSV files under ``paths`` (files, folders or globs), typed by ``schema``.
+def read_by_header(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Rows of all CSV files under ``paths`` (files, folders or globs), every value as text.
 
-    Files must start with a header record. ``width`` bounds the number of columns a file
-    may have (declared columns plus eight by default). Values that do not parse as the
-    declared type become NULL; no row is dropped.
+    Files start with a header record and may have any number of columns. A column that a
+    file lacks is NULL there. Without any header the result has no columns. File names with
+    brackets fail, as Spark takes them for patterns.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    width = width or len(schema.fields) + 8
-    positions = [f"c{i}" for i in range(width)]
-    raw_schema = T.StructType([T.StructField(c, T.StringType()) for c in positions])
-    # multiLine keeps quoted line breaks inside a value and reads each file in one task,
-    # in file order, so the first record of a file has its smallest row id.
-    raw = (spark.read.schema(raw_schema)
-           .option("header", "false").option("multiLine", "true")
-           .option("escape", '"').option("mode", "PERMISSIVE")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("recursiveFileLookup", "true")
-           .csv(paths)
-           .select(*positions,
-                   F.input_file_name().alias("_file"),
-                   F.monotonically_increasing_id().alias("_row")))
-    first = raw.groupBy("_file").agg(F.min("_row").alias("_row"))
-    headers = raw.join(first, ["_file", "_row"], "left_semi").select(
-        "_file", *[F.col(c).alias(f"h_{c}") for c in positions])
-    rows = raw.join(first, ["_file", "_row"], "left_anti")
-    joined = rows.join(headers, "_file", "inner")
-    by_name = [
-        F.coalesce(*[F.when(F.trim(F.col(f"h_{c}")) == f.name, F.col(c)) for c in positions])
-        .alias(f.name)
-        for f in schema.fields
-    ]
-    return bind_by_name(joined.select(*by_name), schema, keep_extra=False)
+    def read(files: str | list[str]) -> DataFrame:
+        # multiLine keeps quoted line breaks inside a value.
+        return (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+                .option("recursiveFileLookup", "true").csv(files))
+
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    files = [re.sub(r"([\\*?\[\]{}])", r"\\\1", r.path) for r in listed.select("path").collect()]
+    with ThreadPool(HEADER_THREADS) as pool:
+        headers = pool.map(lambda f: tuple(read(f).columns), files)
+    by_header: dict[tuple, list[str]] = {}
+    for file, header in sorted(zip(files, headers)):
+        if header:
+            by_header.setdefault(header, []).append(file)
+    if not by_header:
+        return spark.createDataFrame([], T.StructType())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(read, by_header.values()))

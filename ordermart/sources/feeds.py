@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart import schemas
+from ordermart.sources.csv_drops import read_by_header
 
 # Spellings of a 0/1 flag that a plain integer cast would turn into NULL.
 _TRUE_TEXT = ("true",)
@@ -64,19 +65,26 @@ def read_typed(spark: SparkSession, path: str | list[str], schema: T.StructType,
                fmt: str = "parquet", keep_extra: bool = True, infer: bool = False) -> DataFrame:
     """Read ``path`` in ``fmt`` and bind it to ``schema`` by column name.
 
-    CSV is read with its header row and every value as text (``infer`` turns on Spark's
-    type inference, which costs an extra pass); the declared types then come from the
-    by-name casts. For files whose column order differs between files use
-    ``read_csv_drops``.
+    Each CSV file is bound by its own header, with every value as text; the declared types
+    then come from the by-name casts. ``infer`` turns on Spark's type inference for the
+    other columns, which costs an extra pass and fails if the files' headers differ.
     """
     paths = [path] if isinstance(path, str) else list(path)
+    if fmt == "csv" and not infer:
+        return bind_by_name(read_by_header(spark, paths), schema, keep_extra)
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = (reader.option("header", "true").option("multiLine", "true")
-                  .option("escape", '"').option("inferSchema", str(infer).lower()))
+        reader = (reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+                  .option("inferSchema", "true").option("enforceSchema", "false"))
     return bind_by_name(reader.load(paths), schema, keep_extra)
 
 
+def read_csv_drops(spark: SparkSession, paths: str | list[str],
+                   schema: T.StructType = schemas.ORDERS) -> DataFrame:
+    """The declared columns of all CSV drop files under ``paths``, each bound by its own header."""
+    return read_typed(spark, paths, schema, "csv", keep_extra=False)
+
+
 def read_orders(spark: SparkSession, path, fmt: str = "parquet", infer: bool = False) -> DataFrame:
     """The orders feed typed by name; nothing filtered, trimmed or deduplicated."""
     return read_typed(spark, path, schemas.ORDERS, fmt, infer=infer)

@@ -6,15 +6,15 @@ starting it again with the same checkpoint resumes where it stopped. By default
 processes what has arrived and stops (``availableNow``); with ``interval`` it keeps
 running and returns the query handle:
 
-* append-only results (enriched rows, de-duplicated rows) go to a Parquet file sink,
-  whose commit log makes each micro-batch's files visible exactly once;
+* enriched rows go to a Parquet file sink, whose commit log makes each micro-batch's files
+  visible exactly once;
+* de-duplicated rows are appended per micro-batch, without those already stored;
 * results that change (the latest version of an order, running aggregates) are merged
   per micro-batch into a day-partitioned table keyed by their key. The merge is
   idempotent, so a micro-batch replayed after a failure leaves the same table.
 
-Streaming state is bounded by watermarks: de-duplication forgets keys an hour of
-ingestion time after they pass, and aggregates forget windows that are 14 days of order
-time behind the newest order seen.
+Streaming state is bounded by watermarks: aggregates forget windows that are 14 days of
+order time behind the newest order seen. De-duplication keeps no state beside its table.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermart import schemas
 from ordermart.functions import delivered, flagged_late
 from ordermart.operators.enrich import enrich_orders, with_day
-from ordermart.plans.incremental import create_keyed_table, merge_by_key
+from ordermart.plans.incremental import create_keyed_table, days_of, merge_by_key, rows_on_days
 from ordermart.plans.sizing import fits_broadcast
 from ordermart.plans.storage import read_by_day
+from ordermart.session import cut_lineage
 
 DATABASE = "delivery_streams"
 LATE_ORDERS_ALLOWED = "14 days"
-COPIES_WITHIN = "1 hour"
 
 
 def event_time(ts: str) -> F.Column:
@@ -88,18 +88,28 @@ def enrich_to_table(spark: SparkSession, source: str, restaurants: DataFrame, si
     return _start(writer, interval, sink)
 
 
+DEDUPLICATED = T.StructType(schemas.ORDERS.fields + [T.StructField("arrived_on", T.DateType())])
+
+
 def dedup_to_table(spark: SparkSession, source: str, sink: str, checkpoint: str,
                    interval: str | None = None) -> StreamingQuery | None:
-    """Pass each received order version once: copies with the same order id and
-    ingestion time are dropped. State is kept for an hour of ingestion time."""
-    rows = (read_order_stream(spark, source)
-            .withColumn("_arrived", event_time("ingested_at"))
-            .withWatermark("_arrived", COPIES_WITHIN)
-            .dropDuplicates(["order_id", "ingested_at", "_arrived"])
-            .drop("_arrived"))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return _start(writer, interval, sink)
+    """Store each received order version once: copies with the same order id and ingestion
+    time are dropped, however late they come.
+
+    The table is partitioned by ingestion day (``arrived_on``). Each micro-batch is compared
+    with the stored rows of its own days, so a batch that is replayed adds only what is missing.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = cut_lineage(batch.dropDuplicates(["order_id", "ingested_at"])
+                           .withColumn("arrived_on", F.to_date("ingested_at")))
+        stored = rows_on_days(read_by_day(spark, sink, DEDUPLICATED), days_of(rows, "arrived_on"), "arrived_on")
+        same = [rows[c].eqNullSafe(stored[c]) for c in ("arrived_on", "order_id", "ingested_at")]
+        new = rows.join(stored, same, "left_anti")
+        new.write.mode("append").partitionBy("arrived_on").parquet(sink)
+
+    spark.createDataFrame([], DEDUPLICATED).write.mode("append").partitionBy("arrived_on").parquet(sink)
+    return _start(read_order_stream(spark, source).writeStream.foreachBatch(append)
+                  .option("checkpointLocation", checkpoint), interval)
 
 
 def _merge_each_batch(spark: SparkSession, path: str, schema: T.StructType, key: list[str],

@@ -102,6 +102,28 @@ def test_csv_drops_bind_each_files_header(spark):
     assert "dt" not in df.columns
 
 
+def test_csv_files_together_keep_their_own_column_order_and_all_columns(spark):
+    from ordermart.sources import read_restaurants
+    root = tempfile.mkdtemp(prefix="csv-orders-")
+    # Made-up feed files: the declared columns come after 23 others, and in another order in the second file.
+    many = ",".join(f"x{i}" for i in range(23))
+    with open(f"{root}/a.csv", "w") as fh:
+        fh.write(f"{many},order_id,city\n{',' * 22},1,Pune\n")
+    with open(f"{root}/b 1.csv", "w") as fh:
+        fh.write("city,order_id,x0\nDelhi,2,more\n")
+    open(f"{root}/empty.csv", "w").close()
+    orders = read_orders(spark, [f"{root}/a.csv", root + "/b*.csv", f"{root}/empty.csv"], fmt="csv")
+    assert {(r.order_id, r.city, r.x0) for r in orders.collect()} == {(1, "Pune", None), (2, "Delhi", "more")}
+    assert "x22" in orders.columns
+    assert {(r.order_id, r.city) for r in read_csv_drops(spark, root).collect()} == {(1, "Pune"), (2, "Delhi")}
+    for name, text in (("r1", "restaurant_id,name,cuisine\n1,Wok Way,Thai\n"), ("r2", "restaurant_id,cuisine,name\n2,Indian,Spice Hut\n")):
+        with open(f"{root}/{name}.csv", "w") as fh:
+            fh.write(text)
+    names = read_restaurants(spark, [f"{root}/r1.csv", f"{root}/r2.csv"], fmt="csv")
+    assert {(r.name, r.cuisine) for r in names.collect()} == {("Wok Way", "Thai"), ("Spice Hut", "Indian")}
+    assert read_orders(spark, f"{root}/empty.csv", fmt="csv").count() == 0
+
+
 def test_csv_feeds_read_by_header_with_or_without_inference(spark):
     root = tempfile.mkdtemp(prefix="csv-feed-")
     # Made-up restaurant rows with columns in an unusual order and an extra column.

@@ -48,3 +48,16 @@ def test_streams_resume_without_loss_or_repeats(spark):
     assert cells == {("Pune", 12): (3, Decimal("30.00")), (None, 12): (1, Decimal("10.00")),
                      (None, 13): (1, Decimal("5.00"))}
     assert hourly.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+
+
+def test_late_drops_are_kept_and_their_copies_are_not(spark):
+    root = tempfile.mkdtemp(prefix="stream-late-")
+    early, late = dt.datetime(2026, 4, 2, 1, 0), dt.datetime(2026, 4, 3, 1, 0)
+    _drop(spark, [_row(1, late)], f"{root}/drops/0000")
+    jobs.dedup_to_table(spark, f"{root}/drops", f"{root}/dedup", f"{root}/ck")
+    _drop(spark, [_row(2, early), _row(2, early), _row(1, late)], f"{root}/drops/0001")
+    jobs.dedup_to_table(spark, f"{root}/drops", f"{root}/dedup", f"{root}/ck")
+    _drop(spark, [_row(2, early)], f"{root}/drops/0002")
+    jobs.dedup_to_table(spark, f"{root}/drops", f"{root}/dedup", f"{root}/ck")
+    stored = read_by_day(spark, f"{root}/dedup", jobs.DEDUPLICATED).collect()
+    assert sorted((r.order_id, r.ingested_at) for r in stored) == [(1, late), (2, early)]
