@@ -3,6 +3,7 @@
     spark-submit --py-files ordermart.zip ordermart/__main__.py refresh --orders ORDERS --restaurants RESTAURANTS \\
         --silver SILVER_PATH --gold GOLD_PATH
     spark-submit --py-files ordermart.zip ordermart/__main__.py run city_dashboard --tables FEED_FOLDER [--out PATH]
+    spark-submit --py-files ordermart.zip ordermart/__main__.py run city_dashboard --metrics GOLD_PATH_OR_TABLE
     python -m ordermart list
 
 ``run`` prints the job's rows (or writes them as Parquet with ``--out``). The session
@@ -47,7 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--format", default="parquet", help="format of the raw feeds")
     j = sub.add_parser("run", help="run one job on a feed folder")
     j.add_argument("job")
-    j.add_argument("--tables", required=True, help="folder holding the feed tables")
+    source = j.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding the feed tables")
+    source.add_argument("--metrics", help="reports only: path or catalog name of the stored daily metrics")
     j.add_argument("--out", help="write the rows as Parquet here instead of printing")
     j.add_argument("--rows", type=int, default=50, help="rows to print")
     sub.add_parser("list", help="list the jobs")
@@ -67,7 +70,12 @@ def main(argv: list[str] | None = None) -> int:
     table = jobs()
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'list'")
-    df = table[args.job](spark, args.tables)
+    if args.metrics:
+        if table[args.job].__module__ != reports.__name__:
+            parser.error(f"{args.job} is no report over the daily metrics; give --tables")
+        df = table[args.job](spark, None, args.metrics)
+    else:
+        df = table[args.job](spark, args.tables)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

@@ -1,20 +1,29 @@
-"""The ten reports, each computed from a feed folder's daily restaurant metrics.
+"""The ten reports over the daily restaurant metrics.
 
-The daily metrics are built lazily inside each report's plan, so a report is one Spark
-job from the raw feeds: filters and column pruning reach the Parquet scans.
+``metrics`` names the stored table of daily metrics, by its path or its name in the catalog;
+a report then reads only that. Without it the metrics are built lazily from the feed folder
+inside the report's plan, so filters and column pruning reach the scans of the raw feeds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart import schemas
 from ordermart.operators import reports as ops
 from ordermart.plans.common import daily_metrics, over_gold
+from ordermart.plans.storage import read_by_day
 
 
-def latest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _metrics(spark: SparkSession, tables_dir: str | None, stored: str | None) -> DataFrame:
+    if stored is None:
+        return daily_metrics(spark, tables_dir)
+    return read_by_day(spark, stored, schemas.GOLD) if "/" in stored else spark.table(stored)
+
+
+def latest_metrics(spark: SparkSession, tables_dir: str | None, metrics: str | None = None) -> DataFrame:
     """Basic data check: the ten daily-metrics rows of the most recent days."""
-    return ops.latest_metrics(daily_metrics(spark, tables_dir))
+    return ops.latest_metrics(_metrics(spark, tables_dir, metrics))
 
 
 LATEST_METRICS_SQL = over_gold("""
@@ -25,9 +34,9 @@ LIMIT 10
 """)
 
 
-def city_gmv_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def city_gmv_trend(spark: SparkSession, tables_dir: str | None, metrics: str | None = None) -> DataFrame:
     """Order value and delivered orders per day and city."""
-    return ops.city_gmv_trend(daily_metrics(spark, tables_dir))
+    return ops.city_gmv_trend(_metrics(spark, tables_dir, metrics))
 
 
 CITY_GMV_TREND_SQL = over_gold("""
@@ -37,9 +46,9 @@ ORDER BY dt NULLS LAST, total_gmv DESC NULLS LAST
 """)
 
 
-def top_restaurants_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_restaurants_per_day(spark: SparkSession, tables_dir: str | None, metrics: str | None = None) -> DataFrame:
     """The five best daily rows by order value on each day, ties kept."""
-    return ops.top_restaurants_per_day(daily_metrics(spark, tables_dir))
+    return ops.top_restaurants_per_day(_metrics(spark, tables_dir, metrics))
 
 
 TOP_RESTAURANTS_PER_DAY_SQL = over_gold("""
@@ -52,9 +61,9 @@ ORDER BY dt NULLS LAST, rank
 """)
 
 
-def cuisine_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cuisine_lateness(spark: SparkSession, tables_dir: str | None, metrics: str | None = None) -> DataFrame:
     """Late deliveries by cuisine with the order-weighted late share in percent."""
-    return ops.cuisine_lateness(daily_metrics(spark, tables_dir))
+    return ops.cuisine_lateness(_metrics(spark, tables_dir, metrics))
 
 
 CUISINE_LATENESS_SQL = over_gold("""
@@ -67,9 +76,9 @@ ORDER BY late_rate_pct DESC NULLS LAST
 """)
 
 
-def city_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def city_dashboard(spark: SparkSession, tables_dir: str | None, metrics: str | None = None) -> DataFrame:
     """City performance dashboard."""
-    return ops.city_dashboard(daily_metrics(spark, tables_dir))
+    return ops.city_dashboard(_metrics(spark, tables_dir, metrics))
 
 
 CITY_DASHBOARD_SQL = over_gold("""
@@ -83,9 +92,9 @@ ORDER BY total_revenue DESC NULLS LAST
 """)
 
 
-def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_summary(spark: SparkSession, tables_dir: str | None, metrics: str | None = None) -> DataFrame:
     """Daily performance summary, most recent day first."""
-    return ops.daily_summary(daily_metrics(spark, tables_dir))
+    return ops.daily_summary(_metrics(spark, tables_dir, metrics))
 
 
 DAILY_SUMMARY_SQL = over_gold("""
@@ -99,9 +108,9 @@ ORDER BY dt DESC NULLS LAST
 """)
 
 
-def gmv_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gmv_by_city(spark: SparkSession, tables_dir: str | None, metrics: str | None = None) -> DataFrame:
     """Total order value per city."""
-    return ops.gmv_by_city(daily_metrics(spark, tables_dir))
+    return ops.gmv_by_city(_metrics(spark, tables_dir, metrics))
 
 
 GMV_BY_CITY_SQL = over_gold("""
@@ -110,9 +119,9 @@ ORDER BY total_gmv DESC NULLS LAST
 """)
 
 
-def top_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_restaurants(spark: SparkSession, tables_dir: str | None, metrics: str | None = None) -> DataFrame:
     """The ten restaurant names with the highest total order value."""
-    return ops.top_restaurants(daily_metrics(spark, tables_dir))
+    return ops.top_restaurants(_metrics(spark, tables_dir, metrics))
 
 
 TOP_RESTAURANTS_SQL = over_gold("""
@@ -123,9 +132,9 @@ LIMIT 10
 """)
 
 
-def cuisine_mean_late_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cuisine_mean_late_rate(spark: SparkSession, tables_dir: str | None, metrics: str | None = None) -> DataFrame:
     """Unweighted mean of daily late rates per cuisine."""
-    return ops.cuisine_mean_late_rate(daily_metrics(spark, tables_dir))
+    return ops.cuisine_mean_late_rate(_metrics(spark, tables_dir, metrics))
 
 
 CUISINE_MEAN_LATE_RATE_SQL = over_gold("""
@@ -133,9 +142,9 @@ SELECT cuisine, avg(late_rate) AS avg_late_rate FROM gold GROUP BY cuisine
 """)
 
 
-def daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_orders(spark: SparkSession, tables_dir: str | None, metrics: str | None = None) -> DataFrame:
     """Delivered order volume per order day."""
-    return ops.daily_orders(daily_metrics(spark, tables_dir))
+    return ops.daily_orders(_metrics(spark, tables_dir, metrics))
 
 
 DAILY_ORDERS_SQL = over_gold("""

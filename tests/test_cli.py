@@ -3,6 +3,7 @@
 import os
 
 from ordermart.__main__ import jobs, main
+from ordermart.plans import layers, reports
 
 
 def test_every_job_takes_a_session_and_a_feed_folder():
@@ -17,3 +18,18 @@ def test_run_writes_a_report(spark, data_root, tmp_path):
     assert main(["run", "city_dashboard", "--tables", os.path.join(data_root, "sf0.001"),
                  "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_reports_read_the_stored_metrics(spark, data_root, tmp_path):
+    feeds, stored = os.path.join(data_root, "sf0.001"), str(tmp_path / "gold")
+    layers.gold_daily_restaurant_metrics(spark, feeds).write.partitionBy("dt").parquet(stored)
+    found = [fn for fn in jobs().values() if fn.__module__ == reports.__name__]
+    assert len(found) == 10
+    for report in found:
+        from_table = report(spark, None, stored)
+        assert "delivery_orders" not in str(from_table.inputFiles())
+        key = lambda row: str([round(v, 9) if isinstance(v, float) else v for v in row])
+        assert sorted(map(key, from_table.collect())) == sorted(map(key, report(spark, feeds).collect()))
+    out = str(tmp_path / "dashboard")
+    assert main(["run", "city_dashboard", "--metrics", stored, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == reports.city_dashboard(spark, feeds).count()
