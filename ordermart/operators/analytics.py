@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import day_of, delivered, delivery_seconds, flagged_late, mean_minutes
 from ordermart.schemas import ORDER_STATUSES
+from ordermart.session import cut_lineage
 
 
 def cancellation_rate_by_restaurant(latest: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ def _histogram(df: DataFrame, group: str, value: Column) -> DataFrame:
     bands of the group (a window over bands only), plus a running count inside the band,
     so no single task orders all distinct values of a large group.
     """
-    hist = df.groupBy(group, value.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    hist = cut_lineage(df.groupBy(group, value.alias("v")).agg(F.count(F.lit(1)).alias("n")))
     banded = hist.withColumn("_band", _value_band(F.col("v")))
     bands = banded.groupBy(group, "_band").agg(F.sum("n").alias("_band_n"))
     lower = Window.partitionBy(group).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
@@ -245,6 +246,7 @@ def restaurant_gmv_share_in_city(gold: DataFrame) -> DataFrame:
     per = (gold.where(F.col("restaurant_id").isNotNull() & F.col("city").isNotNull())
            .groupBy("city", "restaurant_id")
            .agg(F.coalesce(F.sum("gmv"), F.lit(0)).cast("decimal(38,2)").alias("gmv")))
+    per = cut_lineage(per)  # read three times below
     totals = per.groupBy(F.col("city").alias("_city")).agg(F.sum("gmv").alias("_total"))
     shared = (per.join(totals, per["city"] == totals["_city"])
               .withColumn("share", F.when(F.col("_total") != 0,

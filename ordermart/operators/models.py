@@ -24,6 +24,7 @@ def segment_features(lifetime: DataFrame) -> DataFrame:
                    F.col("avg_delivery_mins").alias("f2"),
                    (F.col("late_orders") / F.col("orders")).alias("f3"),
                    (F.col("gmv").cast("double") / F.col("orders")).alias("f4")))
+    raw = cut_lineage(raw)
     stats = raw.agg(*[F.avg(f).alias(f"m{f}") for f in SEGMENT_FEATURES],
                     *[F.stddev_pop(f).alias(f"s{f}") for f in SEGMENT_FEATURES]).first()
     cols = []
@@ -47,13 +48,14 @@ def _nearest(centres: list[list[float]]) -> Column:
     return best
 
 
-def kmeans_fixed_point(features: DataFrame, k: int = 5, seed: int = 11,
-                       max_rounds: int = 200) -> tuple[DataFrame, list[list[float]]]:
+def kmeans_fixed_point(features: DataFrame, k: int = 5,
+                       seed: int = 11) -> tuple[DataFrame, list[list[float]]]:
     """k-means segments that are a fixed point of Lloyd's algorithm.
 
-    MLlib's k-means|| gives the start; Lloyd rounds then repeat until every centre is
-    the mean of its members. Centres are literals in the assignment expression, so a
-    round is one aggregation over the features (no join).
+    MLlib's k-means|| gives the start; Lloyd rounds then repeat until no row changes its
+    segment, or no centre moves by more than rounding errors do (a row halfway between two
+    centres could go back and forth). Centres are literals in the assignment expression,
+    so a round is one aggregation over the features (no join).
     """
     features = cut_lineage(features)
     k = min(k, features.select(*SEGMENT_FEATURES).distinct().limit(k).count())
@@ -62,23 +64,22 @@ def kmeans_fixed_point(features: DataFrame, k: int = 5, seed: int = 11,
     assembled = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="v").transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=100, tol=0.0).fit(assembled)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    before, settled = None, False
+    while not settled:
         assigned = features.withColumn("segment", _nearest(centres))
-        means = {r["segment"]: [r[f] for f in SEGMENT_FEATURES]
-                 for r in assigned.groupBy("segment")
-                 .agg(*[F.avg(f).alias(f) for f in SEGMENT_FEATURES]).collect()}
+        moved = F.lit(True) if before is None else F.col("segment") != _nearest(before)
+        rows = (assigned.groupBy("segment")
+                .agg(*[F.avg(f).alias(f) for f in SEGMENT_FEATURES], F.max(moved).alias("moved")).collect())
+        means = {r["segment"]: [r[f] for f in SEGMENT_FEATURES] for r in rows}
+        settled = len(means) == k and not any(r["moved"] for r in rows)
         for j in range(k):
             if j not in means:
                 # An empty segment restarts at the point farthest from its own centre.
                 means[j] = _farthest_point(assigned, centres)
         new = [means[j] for j in range(k)]
-        if all(math.isclose(a, b, rel_tol=0, abs_tol=1e-12) for c0, c1 in zip(centres, new)
-               for a, b in zip(c0, c1)):
-            centres = new
-            break
-        centres = new
-    else:
-        raise RuntimeError(f"k-means did not settle within {max_rounds} rounds")
+        settled = settled or all(math.isclose(a, b, rel_tol=0, abs_tol=1e-9)
+                                 for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
+        before, centres = centres, new
     segments = features.withColumn("segment", _nearest(centres))
     return segments, centres
 

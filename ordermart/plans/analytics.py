@@ -22,6 +22,7 @@ from ordermart.plans.common import (
     over_gold,
 )
 from ordermart.plans.layers import CITY_DAY_METRICS_SQL
+from ordermart.session import cut_lineage
 from ordermart.sources.feeds import load_feeds
 
 
@@ -281,7 +282,7 @@ FROM sh GROUP BY city
 
 def late_rate_smoothed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late rate per restaurant shrunk toward the overall rate (20 prior orders)."""
-    gold = daily_metrics(spark, tables_dir)
+    gold = cut_lineage(daily_metrics(spark, tables_dir).select("restaurant_id", "orders_delivered", "late_count"))
     overall = ops.overall_late_rate(gold).first()["r"]
     return ops.late_rate_smoothed(gold, overall if overall is not None else 0.0)
 
@@ -313,7 +314,7 @@ FROM gold GROUP BY city
 # Daily series -------------------------------------------------------------------
 
 def _filled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    days = city_day(enriched(load_feeds(spark, tables_dir)))
+    days = cut_lineage(city_day(enriched(load_feeds(spark, tables_dir))))
     bounds = days.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
     if bounds["lo"] is None:
         first = last = dt.date(1970, 1, 1)

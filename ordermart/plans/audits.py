@@ -12,6 +12,7 @@ from ordermart.operators import audits as ops
 from ordermart.operators.versions import latest_versions
 from ordermart.plans.common import hot_restaurants
 from ordermart.plans.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
+from ordermart.plans.storage import read_by_day, write_by_day
 from ordermart.session import output_dir
 from ordermart.sources.feeds import load_feeds
 
@@ -173,27 +174,25 @@ def _known_id_join(orders: DataFrame, restaurants: DataFrame,
 
 def validate_feed(spark: SparkSession, orders: DataFrame, restaurants: DataFrame,
                   path: str, broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Check every order row, write clean rows and quarantined rows in one pass, log
-    the count per reason, and return the written rows.
-
-    The rows are written partitioned by ``valid``, so the feed is read once:
-    ``valid=true`` is the clean table and ``valid=false`` the quarantine table with the
-    reasons. ``clean_rows`` reads the clean table with exactly the feed columns.
+    """Check every order row, write the valid ones unchanged to ``path``/clean and the others
+    with their reasons to ``path``/quarantine, log the count per reason, and return all
+    written rows with ``valid`` and ``reasons``. Each table takes its own pass over the feed,
+    so no row is written twice.
     """
     checked = ops.validate_orders(orders, restaurants,
                                   **_known_id_join(orders, restaurants, broadcast_limit_bytes))
-    checked.write.mode("overwrite").partitionBy("valid").parquet(path)
-    written = spark.read.parquet(path).withColumn("valid", F.col("valid").cast("boolean"))
-    for row in (written.where(~F.col("valid"))
-                .select(F.explode("reasons").alias("reason"))
-                .groupBy("reason").count().collect()):
+    clean = checked.where("valid").select(*[f"`{c}`" for c in orders.columns])
+    quarantine = checked.where("not valid").drop("valid")
+    tables = []
+    for name, rows in (("clean", clean), ("quarantine", quarantine)):
+        rows.write.mode("overwrite").parquet(f"{path}/{name}")
+        tables.append(spark.read.schema(rows.schema).parquet(f"{path}/{name}"))
+    clean, quarantine = tables
+    for row in quarantine.select(F.explode("reasons").alias("reason")).groupBy("reason").count().collect():
         log.info("quarantined for %s: %d rows", row["reason"], row["count"])
-    return written
-
-
-def clean_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The clean table written by ``validate_feed``: valid rows, feed columns unchanged."""
-    return spark.read.parquet(f"{path.rstrip('/')}/valid=true").select(*columns)
+    none = F.array().cast("array<string>")
+    return (clean.withColumns({"valid": F.lit(True), "reasons": none})
+            .unionByName(quarantine.withColumn("valid", F.lit(False))))
 
 
 def orders_feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,14 +222,18 @@ SELECT order_id, ingested_at, len(reasons) = 0 AS valid, reasons FROM r
 """
 
 
-def drop_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per drop, rows breaking each monitored rule; appended to a monitoring table."""
+def drop_quality_metrics(spark: SparkSession, tables_dir: str, monitoring: str | None = None) -> DataFrame:
+    """Per drop, rows breaking each monitored rule; added to the table at ``monitoring``.
+
+    The table has a folder for each drop: a drop that is run again replaces its own row, and
+    other drops keep theirs. Returns the whole table. Without a path it is a new one.
+    """
     feeds = load_feeds(spark, tables_dir)
     metrics = ops.drop_quality(feeds.orders, feeds.restaurants,
                                **_known_id_join(feeds.orders, feeds.restaurants))
-    path = output_dir(spark, "drop_quality")
-    metrics.write.mode("append").parquet(path)
-    return spark.read.parquet(path).select(*metrics.columns)
+    path = monitoring or output_dir(spark, "drop_quality")
+    write_by_day(metrics, path, replace="days", day="batch_dt")
+    return read_by_day(spark, path, metrics.schema)
 
 
 DROP_QUALITY_METRICS_SQL = """

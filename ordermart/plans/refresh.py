@@ -22,19 +22,11 @@ from ordermart.operators.reports import preview
 from ordermart.plans.common import enrich_at_scale
 from ordermart.plans.sizing import DEFAULT_BROADCAST_BYTES
 from ordermart.plans.storage import read_by_day, write_by_day
-from ordermart.session import parallelism
 from ordermart.sources.feeds import read_orders, read_restaurants
 
 log = logging.getLogger(__name__)
 
 
-def _input_partitions(df: DataFrame) -> int:
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return 1 << 30
-
-
 def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -67,19 +59,15 @@ def build_silver(orders: DataFrame, restaurants: DataFrame, path: str,
     """Enrich the orders, write them by order day replacing the table, and read back.
 
     The restaurant side is broadcast only when its measured size is within the limit.
-    Otherwise both sides shuffle on ``restaurant_id`` and the rows are re-clustered by
-    day before the write so that each day gets a few large files. A broadcast join keeps
-    the scan's clustering: the feed arrives in drop order, so a task touches few days.
+    Otherwise both sides shuffle on ``restaurant_id``. The rows are re-clustered by day
+    before the write, so that each day gets a few large files.
     """
     spark = orders.sparkSession
     orders_counted, orders_obs = _count(orders, "orders")
     restaurants_counted, restaurants_obs = _count(restaurants, "restaurants")
     joined, small = enrich_at_scale(orders_counted, restaurants_counted, broadcast_limit_bytes)
     enriched, silver_obs = _count(joined, "silver")
-    # Re-cluster by day when the join shuffles, or when the input has fewer partitions
-    # than the cluster has cores (a few large files): then the write runs in parallel.
-    rebalance = not small or _input_partitions(orders) < parallelism(spark)
-    write_by_day(enriched, path, replace="table", rebalance=rebalance)
+    write_by_day(enriched, path, replace="table", rebalance=True)
     table = read_by_day(spark, path, _enriched_schema(orders))
     return SilverResult(table, silver_obs.get["rows"], orders_obs.get["rows"],
                         restaurants_obs.get["rows"], small)

@@ -70,14 +70,6 @@ def _context(spark: SparkSession):
         return None
 
 
-def parallelism(spark: SparkSession) -> int:
-    """Default parallelism of the cluster (shuffle partitions for a remote session)."""
-    context = _context(spark)
-    if context is not None:
-        return context.defaultParallelism
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def output_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one job run's tables, under the shared folder."""
     return f"{shared_dir(spark)}/ordermart/{label}-{uuid.uuid4().hex[:12]}"

@@ -142,17 +142,31 @@ def test_csv_feeds_read_by_header_with_or_without_inference(spark):
 
 
 def test_validation_writes_clean_and_quarantine_tables(spark, data_root):
-    from ordermart.plans.audits import clean_rows, validate_feed
+    from ordermart.plans.audits import validate_feed
     feeds_dir = os.path.join(data_root, "odd")
     from ordermart.sources.feeds import load_feeds
     feeds = load_feeds(spark, feeds_dir)
     path = tempfile.mkdtemp(prefix="validated-")
     written = validate_feed(spark, feeds.orders, feeds.restaurants, path)
-    clean = clean_rows(spark, path, feeds.orders.columns)
+    clean = spark.read.parquet(f"{path}/clean")
     assert clean.columns == feeds.orders.columns
     assert clean.count() == written.where("valid").count()
     assert written.where("not valid and size(reasons) = 0").count() == 0
     assert written.count() == feeds.orders.count()
+    nothing = validate_feed(spark, feeds.orders.limit(0), feeds.restaurants, tempfile.mkdtemp(prefix="validated-"))
+    assert nothing.columns == written.columns and nothing.count() == 0
+
+
+def test_monitoring_table_keeps_other_drops(spark, data_root, tmp_path):
+    from ordermart.plans.audits import drop_quality_metrics
+    path = str(tmp_path / "monitoring")
+    first = drop_quality_metrics(spark, os.path.join(data_root, "sf0.001"), path)
+    schema, other = first.schema, first.limit(1).collect()[0].asDict() | {"batch_dt": "1-1-2020"}
+    expected = first.count() + 1
+    (spark.createDataFrame([tuple(other[c] for c in schema.fieldNames())], schema)
+     .write.mode("append").partitionBy("batch_dt").parquet(path))
+    again = drop_quality_metrics(spark, os.path.join(data_root, "sf0.001"), path)
+    assert again.count() == again.select("batch_dt").distinct().count() == expected
 
 
 def test_dated_input_folder_does_not_supply_the_day(spark):
