@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import day_of, delivered, delivery_seconds, flagged_late, mean_minutes
+from ordermart.plans.sizing import broadcast_if_small
 from ordermart.schemas import ORDER_STATUSES
 from ordermart.session import cut_lineage
 
@@ -247,7 +248,7 @@ def restaurant_gmv_share_in_city(gold: DataFrame) -> DataFrame:
            .groupBy("city", "restaurant_id")
            .agg(F.coalesce(F.sum("gmv"), F.lit(0)).cast("decimal(38,2)").alias("gmv")))
     per = cut_lineage(per)  # read three times below
-    totals = per.groupBy(F.col("city").alias("_city")).agg(F.sum("gmv").alias("_total"))
+    totals = broadcast_if_small(per.groupBy(F.col("city").alias("_city")).agg(F.sum("gmv").alias("_total")))
     shared = (per.join(totals, per["city"] == totals["_city"])
               .withColumn("share", F.when(F.col("_total") != 0,
                                           F.col("gmv").cast("double") / F.col("_total").cast("double")))

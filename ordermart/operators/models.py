@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.plans.sizing import broadcast_if_small
 from ordermart.session import cut_lineage
 
 SEGMENT_FEATURES = ["f1", "f2", "f3", "f4"]
@@ -121,13 +122,15 @@ def fit_city_hour_restaurant(train: DataFrame, median: bool, hour_weight: float
     """Learn (per city, per city and hour, per restaurant offset, overall) from
     ``train`` rows with ``city``, ``hour``, ``restaurant_id`` and ``label``."""
     overall = train.agg(_centre(F.col("label"), median).alias("v")).first()["v"] or 0.0
-    by_city = train.groupBy("city").agg(_centre(F.col("label"), median).alias("v_city"))
+    by_city = broadcast_if_small(cut_lineage(
+        train.groupBy("city").agg(_centre(F.col("label"), median).alias("v_city"))))
     cells = train.groupBy("city", "hour").agg(_centre(F.col("label"), median).alias("v_cell"),
                                              F.count(F.lit(1)).alias("n_cell"))
     cells = cells.join(by_city.withColumnRenamed("city", "_c"), cells["city"].eqNullSafe(F.col("_c"))).select(
         "city", "hour",
         (F.col("v_city") + (F.col("v_cell") - F.col("v_city")) * F.col("n_cell")
          / (F.col("n_cell") + F.lit(hour_weight))).alias("v_hour"))
+    cells = broadcast_if_small(cut_lineage(cells))
     residuals = (train.join(cells.withColumnRenamed("city", "_c"),
                             train["city"].eqNullSafe(F.col("_c")) & (train["hour"] == cells["hour"]))
                  .select("restaurant_id", (F.col("label") - F.col("v_hour")).alias("e")))
@@ -138,7 +141,7 @@ def fit_city_hour_restaurant(train: DataFrame, median: bool, hour_weight: float
         offset = F.sum("e") / (F.count(F.lit(1)) + F.lit(restaurant_weight))
     by_restaurant = (residuals.where(F.col("restaurant_id").isNotNull())
                      .groupBy("restaurant_id").agg(offset.alias("v_rest")))
-    return by_city, cells, by_restaurant, float(overall)
+    return by_city, cells, broadcast_if_small(cut_lineage(by_restaurant)), float(overall)
 
 
 def predict_city_hour_restaurant(rows: DataFrame, fitted) -> DataFrame:
@@ -181,7 +184,8 @@ SEASONAL_WEIGHTS = (0.6, 0.25, 0.15)
 
 def seasonal_forecast(series: DataFrame, last_train_day, horizon_days: int = 7) -> DataFrame:
     """Forecast ``delivered_orders`` per city for the days after ``last_train_day`` as a
-    weighted mean of the same weekday in the last three training weeks."""
+    weighted mean of the same weekday in the last three training weeks, or the city's mean
+    training day (0 without any) where those weeks lack the weekday."""
     train = series.where(F.col("day") <= F.lit(last_train_day))
     history = train.select("city", "day", "delivered_orders")
     parts = []
@@ -193,9 +197,14 @@ def seasonal_forecast(series: DataFrame, last_train_day, horizon_days: int = 7)
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
+    # The means come as rows of their own, so every city has a row for each day.
     first = F.date_add(F.lit(last_train_day), 1)
     last = F.date_add(F.lit(last_train_day), horizon_days)
     window = stacked.where((F.col("target") >= first) & (F.col("target") <= last))
-    return (window.groupBy("city", F.col("target").alias("day"))
-            .agg((F.sum("part") / F.sum("weight")).alias("forecast_orders")))
+    trained = F.when(F.col("day") <= F.lit(last_train_day), F.col("delivered_orders"))
+    means = (series.groupBy("city").agg(F.coalesce(F.avg(trained), F.lit(0.0)).alias("mean"))
+             .select("city", F.explode(F.sequence(first, last)).alias("target"), "mean"))
+    return (window.unionByName(means, allowMissingColumns=True)
+            .groupBy("city", F.col("target").alias("day"))
+            .agg(F.coalesce(F.sum("part") / F.sum("weight"), F.max("mean")).alias("forecast_orders")))
 

@@ -41,6 +41,12 @@ def carried_bytes(df: DataFrame) -> int:
     return int(total or 0)
 
 
+def broadcast_if_small(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``df``, marked for a broadcast when its measured size is within ``limit_bytes``. Beyond
+    that a join shuffles, and adaptive execution splits the partitions of hot keys."""
+    return F.broadcast(df) if fits_broadcast(df, limit_bytes) else df
+
+
 def fits_broadcast(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """True when ``df``'s measured size is within ``limit_bytes``."""
     return carried_bytes(df) <= limit_bytes

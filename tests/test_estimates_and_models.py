@@ -1,5 +1,6 @@
 """Approximate, sampled and learned jobs checked against exact or baseline answers."""
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -154,3 +155,13 @@ def test_model_quality_bars(spark, data_root):
     wape, naive, cities = quality.forecast_quality(tables, fc)
     assert cities > 0 and wape <= naive + 0.01
     assert all(v >= 0 for *_, v in fc)
+
+
+def test_forecast_covers_weekdays_without_history(spark):
+    from ordermart.operators.models import seasonal_forecast
+    day = dt.date(2026, 4, 23)
+    series = spark.createDataFrame([("A", day, 8), ("A", day - dt.timedelta(1), 4), ("B", day + dt.timedelta(1), 5)],
+                                   "city string, day date, delivered_orders long")  # made up for the test
+    got = {(r.city, r.day): r.forecast_orders for r in seasonal_forecast(series, day).collect()}
+    assert len(got) == 14 and got["A", day + dt.timedelta(7)] == 8 and got["A", day + dt.timedelta(1)] == 6
+    assert all(v == 0 for (city, _), v in got.items() if city == "B")

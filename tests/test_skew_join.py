@@ -42,6 +42,8 @@ def test_as_of_and_validation_through_the_split_join(spark, data_root):
     as_of = enrich_orders_as_of(feeds.orders, feeds.restaurants, feeds.changes, broadcast_limit_bytes=0)
     assert "Union" in as_of._jdf.queryExecution().sparkPlan().toString()
     assert_same(as_of, tables, ORDERS_ENRICHED_AS_OF_SQL)
+    shuffled = enrich_orders_as_of(feeds.orders, feeds.restaurants, feeds.changes, 0, hot_limit_bytes=0)
+    assert_same(shuffled, tables, ORDERS_ENRICHED_AS_OF_SQL)
     written = validate_feed(spark, feeds.orders, feeds.restaurants,
                             tempfile.mkdtemp(prefix="validated-split-"), broadcast_limit_bytes=0)
     assert_same(written.select("order_id", "ingested_at", "valid", "reasons"), tables,
