@@ -19,8 +19,9 @@ from ordermart.llm.quality import judge_quality
 from ordermart.llm.repeated_bytes import remove_repeated_bytes
 from ordermart.session import cut_lineage, output_dir
 
-#: Bytes of a passage that may stand in one place only: less than 50 words take.
-PASSAGE_BYTES = 256
+#: A passage of so many bytes, or of so many words however short, may stand in one place only.
+#: The bytes also find passages in scripts that put no spaces between words.
+PASSAGE_BYTES, PASSAGE_WORDS = 256, 50
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occur more than once; documents stay, if only with what is left."""
-    cut = remove_repeated_bytes(docs, PASSAGE_BYTES, whole_characters=True)
+    cut = remove_repeated_bytes(docs, PASSAGE_BYTES, whole_characters=True, n_words=PASSAGE_WORDS)
     text = F.col("_cut.kept").cast("string")
     return cut.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
 

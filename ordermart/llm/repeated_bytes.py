@@ -20,16 +20,19 @@ from ordermart.llm.windows import Bucket, Fingerprints
 
 #: Bytes of a string that may occur only once, and of the grams that name its bucket.
 LENGTH, GRAM = 400, 16
+#: Words of the grams that name the bucket of a string of words.
+WORD_GRAM = 4
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False,
-                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                          id_col: str = "doc_id", text_col: str = "text", n_words: int | None = None) -> DataFrame:
     """``docs`` with its text replaced by ``_cut``: kept binary, n_tokens (bytes), n_removed, n_spans.
 
     A byte is removed if it lies in a string of ``length`` bytes that also starts anywhere
     else, in this or another text; matches may overlap, and no copy stays. Texts are read as
     UTF-8 and judged as given. ``whole_characters`` keeps a character that is only partly
     covered, so that what is kept is UTF-8 too. ``n_spans`` counts the runs removed.
+    With ``n_words``, a string of that many whole words that recurs is removed too, however short.
 
     NULL texts are empty. Repeated rows are copies of each other. Every row is returned.
     """
@@ -69,9 +72,46 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, whole_character
     keyed, total = windows.keyed(docs, id_col, text_col)
     texts = keyed.select("_id", "_part", F.col(text_col).alias("_text"))
     spans = windows.repeated_spans(texts, total, cut, judge)
+    if n_words:
+        spans = spans.union(_short_word_spans(texts, total, n_words, length))
     return windows.kept_texts(windows.with_spans(keyed, spans), text_col, keep, "binary")
 
 
+def _short_word_spans(texts: DataFrame, total: int, n_words: int, length: int) -> DataFrame:
+    """Spans of bytes in strings of ``n_words`` words that recur and take less than ``length`` bytes.
+
+    Longer ones are found as byte strings, so only the runs that have a short one travel.
+    """
+    gram = min(WORD_GRAM, n_words)
+
+    def cut(text, rows):
+        begin, end = windows.words(text, rows)
+        grams = Fingerprints(Fingerprints.of_bytes(text, 0).ranges(begin, end)).sliding(gram)
+        first, size, least, row = windows.window_runs(grams, np.searchsorted(begin, rows), n_words, gram)
+        short = np.append(0, np.cumsum(end[n_words - 1:] - begin[:max(0, len(begin) - n_words + 1)] < length))
+        some = short[first + size] > short[first] if len(first) else np.zeros(0, bool)
+        first, size, least, row = first[some], size[some], least[some], row[some]
+        return (begin[first], size, least, row), rows, begin[first], end[first + size + n_words - 2]
+
+    def judge(bucket: Bucket):
+        begin, end = windows.words(bucket.text, bucket.rows)
+        firsts = np.searchsorted(begin, bucket.rows)
+        counts = np.diff(firsts) - n_words + 1
+        first = np.cumsum(counts) - counts
+        string = np.repeat(np.arange(len(counts)), counts)
+        at = np.arange(len(string)) + (firsts[:-1] - first)[string]
+        members, _ = windows.equal_windows(*(
+            Fingerprints.of_bytes(bucket.text, s).ranges(begin[at], end[at + n_words - 1]) for s in (1, 2)))
+        flagged = (np.bincount(bucket.which, minlength=len(counts)) > 1)[string]
+        flagged[members] = True
+        string, low, high = windows.spans_of(flagged, first, n_words)
+        low, high = (x - bucket.rows[string] for x in (begin[firsts[string] + low], end[firsts[string] + high - 1]))
+        span, holder = windows.holders(string, bucket.which)
+        return holder, low[span], high[span]
+
+    return windows.repeated_spans(texts, total, cut, judge)
+
+
 def dedup_document_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, its bytes, those in strings of 400 bytes that recur, and a digest of the rest."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")

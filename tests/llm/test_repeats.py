@@ -73,6 +73,25 @@ def test_bytes_match_brute_force(spark, docs, n):
         assert len(r.kept) >= len(plain[r.doc_id][0])
 
 
+@pytest.mark.parametrize("n, n_words", [(40, 12), (101, 20)])
+def test_short_words_match_brute_force(spark, docs, n, n_words):
+    texts = {i: (t or "").encode() for i, t in docs}
+    strings = defaultdict(list)
+    for i, t in texts.items():
+        words = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", t)]
+        for (begin, _), (_, end) in zip(words, words[n_words - 1:]):
+            strings[t[begin:end]].append((i, begin, end))
+        for k in range(len(t) - n + 1):
+            strings[t[k:k + n], n].append((i, k, k + n))
+    gone = {i: bytearray(len(t)) for i, t in texts.items()}
+    for places in strings.values():
+        for i, begin, end in places if len(places) > 1 else ():
+            gone[i][begin:end] = b"\1" * (end - begin)
+    got = remove_repeated_bytes(spark.createDataFrame(docs, SCHEMA), n, n_words=n_words).select("doc_id", "_cut.kept")
+    assert {r.doc_id: bytes(r.kept) for r in got.collect()} == {
+        i: bytes(b for b, g in zip(t, gone[i]) if not g) for i, t in texts.items()}
+
+
 def test_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(200))
     rows = [(1, text, "x", 5), (1, text, "x", 5), (None, text, None, None), (None, "b", "y", 1), (2, text + " c", "z", 2), (2, "d", "z", 2)]
