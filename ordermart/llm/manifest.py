@@ -102,7 +102,8 @@ def build_manifest(rows: DataFrame, source: str = "source", order: str = "doc_id
     """
     # "=" before each name keeps a missing source apart from an empty one, and first.
     rows = rows.withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")))
-    leaves = cut_lineage(_addressed(rows, "_source", [order, leaf]))
+    # The documents are read and hashed once; laying out ranges looks at its input twice.
+    leaves = cut_lineage(_addressed(cut_lineage(rows), "_source", [order, leaf]))
     subroots, below = _grown(leaves.withColumn("digest", F.col(leaf)), "_source")
     subroots = cut_lineage(_addressed(subroots.withColumn("_whole", F.lit(0)), "_whole", ["_source"]))
     roots, above = _grown(subroots, "_whole")
@@ -128,21 +129,22 @@ def with_proofs(manifest: Manifest, requests: DataFrame) -> DataFrame:
     depth = asked.agg(F.max(F.length("_parent"))).first()[0]
     front = requests.sparkSession.createDataFrame(
         [("", manifest.root, [])], f"_parent string, digest string, _path {_PATH}")
-    step = F.struct(F.col("_taken").cast("int").alias("taken"), F.filter(
-        "children", lambda _, i: i != F.col("_taken")).alias("siblings"))
+    taken = F.conv(F.right("_digit", F.lit(1)), 16, 10).cast("int")
+    step = F.struct(taken.alias("taken"), F.filter("children", lambda _, i: i != taken).alias("siblings"))
     opened = [front.select("_parent", "_path", F.array("digest").alias("children")).limit(0)]
     for level in range(0 if depth is None else depth + 1):
         here = cut_lineage(front.join(manifest.nodes, "digest").select("_parent", "_path", "children"))
         opened.append(here)
-        children = here.select("*", F.posexplode("children").alias("_taken", "digest"))
-        front = (children.select(F.concat("_parent", F.hex("_taken")).alias("_parent"), "digest",
-                                 F.array_append("_path", step).alias("_path"))
-                 .join(asked.where(F.length("_parent") == level + 1), "_parent"))
-    found = (requests.join(_together(opened), "_parent", "left")
-             .withColumn("_taken", F.conv(F.right("address", F.lit(1)), 16, 10).cast("int")))
+        # Only requested children are taken from their parents' rows, so no path is copied in vain.
+        front = (asked.where(F.length("_parent") == level + 1)
+                 .select(F.col("_parent").alias("_digit"), _parent("_parent").alias("_parent"))
+                 .join(here, "_parent")
+                 .select(F.col("_digit").alias("_parent"), F.get("children", taken).alias("digest"),
+                         F.array_append("_path", step).alias("_path")))
+    found = requests.join(_together(opened), "_parent", "left").withColumn("_digit", F.col("address"))
     path = F.when(F.col("_parent").isNull(), F.array().cast(_PATH)).otherwise(
         F.reverse(F.array_append("_path", step)))
-    return found.withColumn("path", path).drop("_parent", "_path", "_taken", "children")
+    return found.withColumn("path", path).drop("_parent", "_path", "_digit", "children")
 
 
 def folded(leaf: Column, path: Column) -> Column:
