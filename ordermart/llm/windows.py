@@ -97,12 +97,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def words(text: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of each word: bytes other than space and 0x09 to 0x0D, within one row."""
-    inside = np.zeros(len(text) + 1, bool)
-    inside[:-1] = (text != 32) & ((text < 9) | (text > 13))
+    return runs((text != 32) & ((text < 9) | (text > 13)), rows)
+
+
+def runs(marked: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of each run of marked bytes within one row."""
+    inside = np.append(marked, False)
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     starts[rows[:-1]] = inside[rows[:-1]]
-    ends = np.zeros(len(text) + 1, bool)
+    ends = np.zeros(len(inside), bool)
     ends[1:] = inside[:-1] & ~inside[1:]
     cut = rows[1:][rows[1:] > 0]
     ends[cut] = inside[cut - 1]
