@@ -7,12 +7,16 @@ inside the report's plan, so filters and column pruning reach the scans of the r
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.operators import reports as ops
 from ordermart.plans.common import daily_metrics, over_gold
-from ordermart.plans.storage import read_by_day
+from ordermart.plans.storage import read_by_day, write_by_day
+from ordermart.session import output_dir
 
 
 def _metrics(spark: SparkSession, tables_dir: str | None, stored: str | None) -> DataFrame:
@@ -150,3 +154,62 @@ def daily_orders(spark: SparkSession, tables_dir: str | None, metrics: str | Non
 DAILY_ORDERS_SQL = over_gold("""
 SELECT dt, CAST(sum(orders_delivered) AS BIGINT) AS total_orders FROM gold GROUP BY dt
 """)
+
+
+REPORTS = (latest_metrics, city_gmv_trend, top_restaurants_per_day, cuisine_lateness, city_dashboard,
+           daily_summary, gmv_by_city, top_restaurants, cuisine_mean_late_rate, daily_orders)
+
+# Columns of all reports together: type, and the names it has in the reports.
+_SHARED = {
+    "dt": ("date", "dt"), "name": ("string", "name"), "cuisine": ("string", "cuisine"), "city": ("string", "city"),
+    "rank": ("int", "rank"), "restaurants": ("bigint", "active_restaurants", "restaurants_active"),
+    "orders": ("bigint", "total_orders", "total_delivered"), "late_orders": ("bigint", "total_late_orders"),
+    "gmv": ("decimal(38,2)", "gmv", "total_gmv", "total_revenue"),
+    "delivery_mins": ("double", "avg_delivery_time", "avg_delivery_minutes"),
+    "late_rate": ("double", "late_rate", "late_rate_pct", "avg_late_rate", "avg_late_rate_pct"),
+}
+
+
+def all_reports(spark: SparkSession, metrics: str) -> DataFrame:
+    """The rows of all ten reports over the stored table ``metrics`` (a path or catalog name).
+
+    ``report`` names the report. Figures keep the unit they have in it; columns that a report
+    lacks are NULL.
+    """
+    def shared(report) -> DataFrame:
+        rows = report(spark, None, metrics)
+        columns = {name: next((F.col(c) for c in names if c in rows.columns), F.lit(None)).cast(kind)
+                   for name, (kind, *names) in _SHARED.items()}
+        return rows.select(F.lit(report.__name__).alias("report"), *(c.alias(n) for n, c in columns.items()))
+
+    return reduce(DataFrame.unionByName, map(shared, REPORTS))
+
+
+def reports_from_stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the daily metrics once, then answer all ten reports from the stored table alone."""
+    path = output_dir(spark, "gold")
+    write_by_day(daily_metrics(spark, tables_dir), path, replace="table", rebalance=True)
+    return all_reports(spark, path)
+
+
+REPORTS_FROM_STORED_TABLE_SQL = f"""
+WITH none AS (SELECT NULL::DATE AS dt, NULL::VARCHAR AS name, NULL::VARCHAR AS cuisine, NULL::VARCHAR AS city,
+                     NULL::INTEGER AS rank, NULL::BIGINT AS restaurants, NULL::BIGINT AS orders, NULL::BIGINT AS late_orders,
+                     NULL::DECIMAL(38,2) AS gmv, NULL::DOUBLE AS delivery_mins, NULL::DOUBLE AS late_rate)
+SELECT NULL::VARCHAR AS report, * FROM none WHERE false
+UNION ALL BY NAME SELECT 'latest_metrics' AS report, * FROM ({LATEST_METRICS_SQL})
+UNION ALL BY NAME SELECT 'city_gmv_trend' AS report, dt, city, total_gmv AS gmv, total_orders AS orders FROM ({CITY_GMV_TREND_SQL})
+UNION ALL BY NAME SELECT 'top_restaurants_per_day' AS report, * FROM ({TOP_RESTAURANTS_PER_DAY_SQL})
+UNION ALL BY NAME SELECT 'cuisine_lateness' AS report, cuisine, total_late_orders AS late_orders, total_delivered AS orders,
+                         late_rate_pct AS late_rate FROM ({CUISINE_LATENESS_SQL})
+UNION ALL BY NAME SELECT 'city_dashboard' AS report, city, active_restaurants AS restaurants, total_orders AS orders,
+                         total_revenue AS gmv, avg_delivery_time AS delivery_mins, avg_late_rate_pct AS late_rate
+                  FROM ({CITY_DASHBOARD_SQL})
+UNION ALL BY NAME SELECT 'daily_summary' AS report, dt, restaurants_active AS restaurants, total_orders AS orders,
+                         total_revenue AS gmv, avg_delivery_minutes AS delivery_mins, avg_late_rate_pct AS late_rate
+                  FROM ({DAILY_SUMMARY_SQL})
+UNION ALL BY NAME SELECT 'gmv_by_city' AS report, city, total_gmv AS gmv FROM ({GMV_BY_CITY_SQL})
+UNION ALL BY NAME SELECT 'top_restaurants' AS report, name, total_gmv AS gmv FROM ({TOP_RESTAURANTS_SQL})
+UNION ALL BY NAME SELECT 'cuisine_mean_late_rate' AS report, cuisine, avg_late_rate AS late_rate FROM ({CUISINE_MEAN_LATE_RATE_SQL})
+UNION ALL BY NAME SELECT 'daily_orders' AS report, dt, total_orders AS orders FROM ({DAILY_ORDERS_SQL})
+"""
