@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ordermart.llm import windows
 from ordermart.llm.batches import pieces
 from ordermart.llm.mixing import small_side
-from ordermart.llm.windows import PIECE_BYTES, Fingerprints
+from ordermart.llm.windows import KERNEL_BYTES, Fingerprints
 from ordermart.plans.graph import connected_components
 from ordermart.session import cut_lineage
 
@@ -60,7 +60,7 @@ def shingle_sets(text: np.ndarray, rows: np.ndarray, size: int = SHINGLE) -> tup
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     odd = np.random.default_rng(1).integers(0, 1 << 63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
-    for b in pieces(batches, "text", PIECE_BYTES):
+    for b in pieces(batches, "text", KERNEL_BYTES):
         sets, edges = shingle_sets(*windows.text_bytes(b["text"]))
         full = np.flatnonzero(np.diff(edges))
         begin = edges[:-1][full]

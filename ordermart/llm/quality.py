@@ -16,11 +16,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.batches import pieces
-from ordermart.llm.windows import PIECE_BYTES, Fingerprints, text_bytes, words
+from ordermart.llm.windows import KERNEL_BYTES, Fingerprints, text_bytes, words
 
 #: Labelled documents that the toxic words are found in, and documents that the scorer learns
 #: from. Both are hash samples; all else covers every document.
@@ -167,14 +168,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text") ->
     """``docs`` with a struct ``_quality`` (bad double, keep boolean): all rows and columns stay.
 
     ``bad`` is the scorer's probability that the text is junk or toxic, and ``keep`` is
-    ``bad`` < 0.5. NULL and empty texts count as bad as their lack of words makes them look.
+    ``bad`` < 0.5. Texts without any word, NULL and empty ones included, are bad by rule (1.0).
     ``labels`` (doc_id, toxic) may be empty.
     """
     toxic = toxic_words(docs, labels)
     texts = docs.select(F.col(f"`{text_col}`").alias("text"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in pieces(batches, "text", PIECE_BYTES):
+        for b in pieces(batches, "text", KERNEL_BYTES):
             votes = describe(b["text"], toxic)[0]
             found, count = np.unique(votes, axis=0, return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -189,7 +190,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text") ->
     chosen = texts.where(F.pmod(F.xxhash64(F.lit(9), "text"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in pieces(batches, "text", PIECE_BYTES):
+        for b in pieces(batches, "text", KERNEL_BYTES):
             votes, _, feature, firsts = describe(b["text"], toxic)
             packed = [feature[i:j].astype(np.int32).tobytes() for i, j in zip(firsts, firsts[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -201,10 +202,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text") ->
     names = docs.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in pieces(batches, text_col, PIECE_BYTES):
+        for b in pieces(batches, text_col, KERNEL_BYTES):
             _, row, feature, _ = describe(b[text_col], toxic)
             total = np.bincount(row, weights[feature], b.num_rows) + weights[-1]
-            bad = 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+            said = pc.match_substring_regex(b[text_col].fill_null(""), r"[^ \t-\r]").to_numpy(zero_copy_only=False)
+            bad = np.where(said, 1 / (1 + np.exp(-np.clip(total, -500, 500))), 1.0)
             out = pa.StructArray.from_arrays([pa.array(bad), pa.array(bad < 0.5)], names=["bad", "keep"])
             yield pa.RecordBatch.from_arrays([*b.columns, out], names=[*names, "_quality"])
 

@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from ordermart.llm.batches import pieces
 from ordermart.session import cut_lineage
 
-#: Text that a task cuts into runs at a time, and text that a bucket holds, in bytes.
+#: Text that a task packs at a time, and text that a bucket holds, in bytes.
 PIECE_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20
+#: Text that a kernel works on at a time, as its arrays take about 50 times the room.
+KERNEL_BYTES = 512 << 10
 #: Bytes that travel for each byte of text.
 COPIES = 3
 
@@ -183,14 +185,20 @@ def repeated_spans(docs: DataFrame, total_bytes: int, cut: Callable, judge: Call
         pack = zstandard.ZstdCompressor(level=3).compress
         for b in pieces(batches, "_text", PIECE_BYTES):
             text, rows = text_bytes(b["_text"])
-            (first, _, least, row), firsts, begin, end = cut(text, rows)
-            if not len(first):
+            found, low = [], 0
+            while low < b.num_rows:
+                high = max(low + 1, int(np.searchsorted(rows, rows[low] + KERNEL_BYTES, "right")) - 1)
+                at = rows[low]
+                (first, _, least, row), firsts, begin, end = cut(text[at:rows[high]], rows[low:high + 1] - at)
+                found.append((least, row + low, first - firsts[row], begin + at, end + at))
+                low = high
+            least, row, place, begin, end = map(np.concatenate, zip(*found))
+            if not len(row):
                 continue
             bucket = (least >> np.uint64(20)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
-            own, bucket, row = text.tobytes(), bucket[order], row[order]
+            own, bucket, row, place = text.tobytes(), bucket[order], row[order], place[order].astype(np.int32)
             ids, part = (b[c].to_numpy(zero_copy_only=False)[row] for c in ("_id", "_part"))
-            place = (first[order] - firsts[row]).astype(np.int32)
             spans = list(zip(begin[order].tolist(), end[order].tolist()))
             edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
             out = []
@@ -322,7 +330,7 @@ def kept_texts(docs: DataFrame, text_col: str, cut: Callable, kind: str) -> Data
         f"struct<kept: {kind}, n_tokens: bigint, n_removed: bigint, n_spans: bigint>").alias("_cut")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in pieces(batches, "_text", PIECE_BYTES):
+        for b in pieces(batches, "_text", KERNEL_BYTES):
             kept, *numbers = cut(*text_bytes(b["_text"]), b["_spans"])
             kept = pa.array(kept, pa.binary())
             out = pa.StructArray.from_arrays(

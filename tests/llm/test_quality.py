@@ -31,8 +31,11 @@ def test_vote_model_finds_the_better_labellers():
 
 def test_odd_rows(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    rows = [(1, None, "a"), (1, None, "a"), (None, "", None), (2, "x" * 100_000, "b"), (3, "\u0000 !", "c")]
+    rows = [(1, None, "a"), (1, None, "a"), (None, "", None), (2, "x" * 100_000, "b"), (3, "\u0000 !", "c"), (4, " \t\n", "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, votes string")
     got = judge_quality(docs, labels)
-    assert got.columns == ["doc_id", "text", "votes", "_quality"] and got.count() == 5
+    assert got.columns == ["doc_id", "text", "votes", "_quality"] and got.count() == 6
+    blank = got.where("text IS NULL OR text = '' OR doc_id = 4").collect()
+    assert {(r.doc_id, r._quality.bad, r._quality.keep) for r in blank} == {
+        (1, 1.0, False), (None, 1.0, False), (4, 1.0, False)}
     assert judge_quality(docs.limit(0), labels).count() == 0
