@@ -3,17 +3,14 @@
 * distinct restaurants: HyperLogLog++ (``approx_count_distinct``);
 * delivery-time quantiles: Greenwald-Khanna summaries (``percentile_approx``), whose
   answers are values of the data with rank error at most n / accuracy;
-* heavy hitters: a Misra-Gries summary per partition (at most ``counters`` entries per
-  task, on Arrow batches), merged by a group-by sum; each count is short by at most
-  N / (counters + 1);
+* heavy hitters: a frequent-items summary of bounded size (``approx_top_k``);
 * sampled means: a Bernoulli sample, each row kept independently.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,43 +36,18 @@ def approx_delivery_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataF
                     F.col("_q")[1].alias("approx_p90")))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over batches of ids; also emits the number of
-    ids seen under the id -1 marker row with ``is_total`` set."""
+def heavy_hitters(ids: DataFrame, share: float = 0.0075, counters: int = 10_000) -> DataFrame:
+    """(restaurant_id, est_orders): ids that hold at least ``share`` of the rows, by an estimate.
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            ids = batch["restaurant_id"]
-            seen += len(ids)
-            counts = counts.add(ids.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > counters:
-                cut = counts.nlargest(counters + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        out = pd.DataFrame({"restaurant_id": counts.index.astype("int64"),
-                            "count": counts.values.astype("int64"), "is_total": False})
-        total = pd.DataFrame({"restaurant_id": [-1], "count": [seen], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarise
-
-
-def misra_gries_counts(ids: DataFrame, counters: int = 2000) -> DataFrame:
-    """Merged Misra-Gries summaries: (restaurant_id, count, is_total).
-
-    ``ids`` has one non-null ``restaurant_id`` per counted row. Counts are lower bounds
-    short by at most N / (counters + 1); the ``is_total`` row holds N itself.
+    ``ids`` has one non-null ``restaurant_id`` per counted row. Every task keeps a summary of at
+    most ``counters`` ids, whatever their number. An estimate is off by at most 3.5 / ``counters``
+    of all rows (0.035% by default).
     """
-    summaries = ids.select("restaurant_id").mapInPandas(
-        _misra_gries(counters), "restaurant_id long, count long, is_total boolean")
-    return summaries.groupBy("restaurant_id", "is_total").agg(F.sum("count").alias("count"))
-
-
-def heavy_hitters(summary: DataFrame, total: int, share: float = 0.0075) -> DataFrame:
-    """Ids whose estimated count is at least ``share`` of ``total``."""
-    return (summary.where(~F.col("is_total") & (F.col("count") >= F.lit(total * share)))
-            .select("restaurant_id", F.col("count").alias("est_orders")))
+    most = math.ceil(1 / share)
+    found = ids.agg(F.count(F.lit(1)).alias("_rows"),
+                    F.expr(f"approx_top_k(restaurant_id, {most}, {counters})").alias("_top"))
+    return (found.select("_rows", F.inline("_top")).where(F.col("count") >= F.col("_rows") * share)
+            .select(F.col("item").alias("restaurant_id"), F.col("count").alias("est_orders")))
 
 
 def sampled_mean_value(orders: DataFrame, fraction: float = 0.02, seed: int = 17) -> DataFrame:

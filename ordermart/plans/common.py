@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.enrich import attach_restaurants_split, enrich_orders, with_day
-from ordermart.operators.sketches import heavy_hitters, misra_gries_counts
+from ordermart.operators.sketches import heavy_hitters
 from ordermart.operators.metrics import restaurant_day
 from ordermart.plans.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
 from ordermart.sources.feeds import FeedTables, load_feeds
@@ -19,12 +19,8 @@ HOT_SHARE = 0.01
 def hot_restaurants(orders: DataFrame, share: float = HOT_SHARE) -> list:
     """Restaurant ids holding at least ``share`` of the order rows, found with a
     bounded-memory heavy-hitter summary; at most 1 / ``share`` ids."""
-    ids = orders.where(F.col("restaurant_id").isNotNull()).select("restaurant_id")
-    summary = misra_gries_counts(ids).cache()
-    total = summary.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
-    hot = [r["restaurant_id"] for r in heavy_hitters(summary, total, share).collect()]
-    summary.unpersist()
-    return hot
+    found = heavy_hitters(orders.where(F.col("restaurant_id").isNotNull()), share)
+    return [r["restaurant_id"] for r in found.collect()]
 
 
 def enrich_at_scale(orders: DataFrame, restaurants: DataFrame,

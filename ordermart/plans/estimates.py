@@ -27,10 +27,7 @@ def approx_delivery_time_quantiles_by_city(spark: SparkSession, tables_dir: str)
 def approx_top_restaurants_by_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restaurants with the most delivered orders, found with bounded memory per task."""
     orders = load_feeds(spark, tables_dir).orders
-    ids = orders.where(delivered() & F.col("restaurant_id").isNotNull()).select("restaurant_id")
-    summary = sketches.misra_gries_counts(ids).cache()
-    total = summary.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
-    return sketches.heavy_hitters(summary, total)
+    return sketches.heavy_hitters(orders.where(delivered() & F.col("restaurant_id").isNotNull()))
 
 
 def sampled_order_value_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
