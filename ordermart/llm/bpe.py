@@ -190,7 +190,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", t
     """``docs`` with ``text_col`` replaced by ``tokens_col``: its ids, packed as little-endian uint32.
 
     Special tokens written out in a text become their ids; none are added. NULL is encoded
-    as the empty text. All other columns and rows stay as they are.
+    as the empty text. All other columns and rows stay as they are; an older ``tokens_col`` gives way.
     """
     return _with_encoder(docs, tokenizer_file, text_col, tokens_col, "binary")
 

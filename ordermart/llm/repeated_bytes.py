@@ -34,7 +34,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, whole_character
     covered, so that what is kept is UTF-8 too. ``n_spans`` counts the runs removed.
     With ``n_words``, a string of that many whole words that recurs is removed too, however short.
 
-    NULL texts are empty. Repeated rows are copies of each other. Every row is returned.
+    NULL texts are empty. Repeated rows are copies of each other. Every row is returned,
+    with all other columns; only one named ``_cut`` gives way.
     """
     def cut(text, rows):
         runs = windows.window_runs(Fingerprints.of_bytes(text, 0).sliding(GRAM), rows, length, GRAM)
@@ -70,11 +71,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, whole_character
         return ([own[i:j] for i, j in zip(ends, ends[1:])], np.diff(rows), np.diff(rows) - np.diff(left), np.diff(spans))
 
     keyed, total = windows.keyed(docs, id_col, text_col)
-    texts = keyed.select("_id", "_part", F.col(text_col).alias("_text"))
+    texts = keyed.select("_id", "_part", "_text")
     spans = windows.repeated_spans(texts, total, cut, judge)
     if n_words:
         spans = spans.union(_short_word_spans(texts, total, n_words, length))
-    return windows.kept_texts(windows.with_spans(keyed, spans), text_col, keep, "binary")
+    return windows.kept_texts(windows.with_spans(keyed, spans), keep, "binary")
 
 
 def _short_word_spans(texts: DataFrame, total: int, n_words: int, length: int) -> DataFrame:

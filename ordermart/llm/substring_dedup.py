@@ -27,7 +27,8 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "
     all are judged on the given texts. ``kept`` joins the other words by one space.
 
     NULL texts have no words. Rows with a NULL id come after all others, and like rows that
-    share an id they are never compared with each other. Every row is returned.
+    share an id they are never compared with each other. Every row is returned,
+    with all other columns; only one named ``_cut`` gives way.
     """
     def cut(text, rows):
         begin, end = windows.words(text, rows)
@@ -76,9 +77,9 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "
                 np.diff(firsts) - np.diff(left), np.diff(np.append(0, np.cumsum(gone))[firsts]))
 
     keyed, total = windows.keyed(docs, id_col, text_col)
-    texts = keyed.select("_id", "_part", F.col(text_col).alias("_text"))
+    texts = keyed.select("_id", "_part", "_text")
     spans = windows.repeated_spans(texts, total, cut, judge)
-    return windows.kept_texts(windows.with_spans(keyed, spans), text_col, keep, "string")
+    return windows.kept_texts(windows.with_spans(keyed, spans), keep, "string")
 
 
 def dedup_document_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,17 +148,20 @@ def window_runs(grams: np.ndarray, firsts: np.ndarray, window: int, gram: int) -
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """``docs`` with columns _id and _part that together name a text, and its bytes of text.
+    """Each text of ``docs`` as _text, with _id and _part that together name it, and the bytes of all.
 
-    _part is 0 unless ids repeat or are NULL; then it tells texts apart by their hash.
+    _part is 0 unless ids repeat or are NULL; then it tells texts apart by their hash. The
+    other columns travel in the struct _rest, where their names can't clash with these.
     """
     sizes = cut_lineage(docs.groupBy(id_col).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.octet_length(text_col)).alias("bytes")))
     total, most, known, rows = sizes.agg(F.sum("bytes"), F.max("n"), F.count(id_col), F.count(F.lit(1))).first()
     part = F.lit(0) if (most or 1) == 1 and known == rows else F.xxhash64(text_col)
     # NULL ids come last, where no other id is above them.
-    return (docs.withColumn("_id", F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)))
-            .withColumn("_part", part.cast("long")), total or 0)
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "_cut")]
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("_id"),
+                       part.cast("long").alias("_part"), F.col(text_col).alias("_text"),
+                       F.struct(*rest).alias("_rest")), total or 0
 
 
 class Bucket(NamedTuple):
@@ -318,15 +321,13 @@ def covered(spans: pa.Array, firsts: np.ndarray) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
-def kept_texts(docs: DataFrame, text_col: str, cut: Callable, kind: str) -> DataFrame:
-    """``docs`` of ``with_spans`` with ``text_col`` replaced by a struct ``_cut`` (kept, n_tokens,
-    n_removed, n_spans).
+def kept_texts(docs: DataFrame, cut: Callable, kind: str) -> DataFrame:
+    """The caller's columns of ``with_spans``, with a struct ``_cut`` (kept, n_tokens, n_removed,
+    n_spans) in place of the text.
 
     ``cut(text, rows, spans)`` returns these four as lists, for the rows of a batch.
     """
-    docs = docs.withColumnRenamed(text_col, "_text")
-    names = [c for c in docs.columns if c not in ("_id", "_part", "_spans", "_text")]
-    schema = docs.select(*(F.col(f"`{c}`") for c in names), F.lit(None).cast(
+    schema = docs.select("_rest", F.lit(None).cast(
         f"struct<kept: {kind}, n_tokens: bigint, n_removed: bigint, n_spans: bigint>").alias("_cut")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -336,6 +337,6 @@ def kept_texts(docs: DataFrame, text_col: str, cut: Callable, kind: str) -> Data
             out = pa.StructArray.from_arrays(
                 [kept.cast(pa.string()) if kind == "string" else kept, *(pa.array(n, pa.int64()) for n in numbers)],
                 names=["kept", "n_tokens", "n_removed", "n_spans"])
-            yield pa.RecordBatch.from_arrays([*(b[c] for c in names), out], names=[*names, "_cut"])
+            yield pa.RecordBatch.from_arrays([b["_rest"], out], names=["_rest", "_cut"])
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema).select("_rest.*", "_cut")

@@ -115,3 +115,12 @@ def test_all_documents(spark, data_root):
         i: (n, gone, sha(kept.encode())) for i, (kept, n, gone) in plain_words(docs, 13).items()}
     assert {r.doc_id: tuple(r)[1:] for r in dedup_document_bytes(spark, f"{data_root}/sf0.001").collect()} == {
         i: (n, gone, spans, sha(kept)) for i, (kept, n, gone, spans) in plain_bytes(docs, 400).items()}
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
+def test_columns_with_clashing_names_stay(spark, remove):
+    names = ["_id", "_part", "_spans", "_text", "_rest", "id", "a.b"]
+    frame = spark.createDataFrame([(1, "a b", *names), (2, None, *names)], ["doc_id", "text", *names])
+    got = remove(frame)
+    assert got.columns == ["doc_id", *names, "_cut"]
+    assert sorted(tuple(r)[:-1] for r in got.collect()) == [(1, *names), (2, *names)]
