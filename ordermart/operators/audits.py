@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import day_of, delivered, delivery_minutes, drop_date
 from ordermart.operators.enrich import split_hot_join
 from ordermart.schemas import ORDER_STATUSES
+from ordermart.sources.feeds import quoted
 
 # Row rules of the order feed, in ascending order of their names.
 RULE_NAMES = (
@@ -90,8 +91,16 @@ def drop_quality(orders: DataFrame, restaurants: DataFrame, broadcast: bool = Fa
 
 
 def exact_duplicates_by_drop(orders: DataFrame) -> DataFrame:
-    """Per drop: rows, distinct rows over all columns (NULLs equal), repeated rows."""
-    distinct_rows = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Per drop: rows, distinct rows over all columns (NULLs equal), repeated rows.
+
+    Copies share order and arrival; their other columns are compared by a hash, so that long
+    notes don't travel.
+    """
+    others = [quoted(c) for c in orders.columns if c not in ("batch_dt", "order_id", "ingested_at")]
+    # The hash alone passes over NULLs, wherever they stand.
+    content = F.xxhash64(*others, *(c.isNull() for c in others)).alias("_content")
+    distinct_rows = (orders.groupBy("batch_dt", "order_id", "ingested_at", content)
+                     .agg(F.count(F.lit(1)).alias("_n")))
     return (distinct_rows.groupBy("batch_dt")
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .select("batch_dt", drop_date("batch_dt").alias("drop_date"), "rows",
