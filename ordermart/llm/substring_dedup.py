@@ -1,7 +1,7 @@
 """Remove word sequences that an earlier document already has.
 
-Super-k-mer partitioning: consecutive windows of words that share their least word pair
-travel as one packed string to the bucket that the pair names. There, sorting the windows
+Super-k-mer partitioning: consecutive windows of words that share their least run of
+three words travel as one packed string to the bucket that it names. There, sorting the windows
 finds the first document of each sequence exactly (see ``windows``).
 """
 
@@ -15,7 +15,7 @@ from ordermart.llm import windows
 from ordermart.llm.windows import Bucket, Fingerprints
 
 #: Words of a window, and of the grams that name its bucket.
-WINDOW, GRAM = 13, 2
+WINDOW, GRAM = 13, 3
 
 
 def remove_repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
@@ -30,11 +30,13 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "
     share an id they are never compared with each other. Every row is returned,
     with all other columns; only one named ``_cut`` gives way.
     """
+    gram = min(GRAM, window)
+
     def cut(text, rows):
         begin, end = windows.words(text, rows)
         firsts = np.searchsorted(begin, rows)
-        grams = Fingerprints(Fingerprints.of_bytes(text, 0).ranges(begin, end)).sliding(GRAM)
-        runs = windows.window_runs(grams, firsts, window, GRAM)
+        grams = Fingerprints(Fingerprints.of_bytes(text, 0).ranges(begin, end)).sliding(gram)
+        runs = windows.window_runs(grams, firsts, window, gram)
         return runs, firsts, begin[runs[0]], end[runs[0] + runs[1] + window - 2]
 
     def judge(bucket: Bucket):
