@@ -185,7 +185,7 @@ def repeated_spans(docs: DataFrame, total_bytes: int, cut: Callable, judge: Call
     buckets = parts * max(1, -(-total_bytes * COPIES // (parts * BUCKET_BYTES)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3).compress
+        pack = zstandard.ZstdCompressor(level=6).compress
         for b in pieces(batches, "_text", PIECE_BYTES):
             text, rows = text_bytes(b["_text"])
             found, low = [], 0
