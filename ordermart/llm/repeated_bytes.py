@@ -11,6 +11,8 @@ and the groups left after the last one are exactly the repeated strings (see ``w
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,22 +39,18 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, whole_character
     NULL texts are empty. Repeated rows are copies of each other. Every row is returned,
     with all other columns; only one named ``_cut`` gives way.
     """
-    def cut(text, rows):
-        runs = windows.window_runs(Fingerprints.of_bytes(text, 0).sliding(GRAM), rows, length, GRAM)
+    def cut(text, rows, common):
+        runs = windows.window_runs(Fingerprints.of_bytes(text, 0).sliding(GRAM), rows, length, GRAM, common)
         return runs, rows, runs[0], runs[0] + runs[1] + length - 1
 
-    def judge(bucket: Bucket):
-        counts = np.diff(bucket.rows) - length + 1
-        first = np.cumsum(counts) - counts
-        string = np.repeat(np.arange(len(counts)), counts)
-        at = np.arange(len(string)) + (bucket.rows[:-1] - first)[string]
+    def digits(text, rows):
+        counts, at = windows.places(rows, length)
         half = length // 2
-        members, _ = windows.equal_windows(
-            Fingerprints.of_bytes(bucket.text, 1).sliding(half)[at],
-            Fingerprints.of_bytes(bucket.text, 2).sliding(length - half)[at + half])
-        flagged = (np.bincount(bucket.which, minlength=len(counts)) > 1)[string]
-        flagged[members] = True
-        string, low, high = windows.spans_of(flagged, first, length)
+        return (counts, Fingerprints.of_bytes(text, 1).sliding(half)[at],
+                Fingerprints.of_bytes(text, 2).sliding(length - half)[at + half])
+
+    def judge(bucket: Bucket):
+        string, low, high = _repeats(bucket, digits, length)
         span, holder = windows.holders(string, bucket.which)
         return holder, low[span], high[span]
 
@@ -78,6 +76,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, whole_character
     return windows.kept_texts(windows.with_spans(keyed, spans), keep, "binary")
 
 
+def _repeats(bucket: Bucket, digits: Callable, window: int) -> tuple[np.ndarray, ...]:
+    """(string, begin, end) of the runs of windows in a bucket that occur more than once."""
+    counts, *both = windows.digits_of(bucket, digits)
+    flagged = np.repeat(np.bincount(bucket.which, minlength=len(counts)) > 1, counts)
+    for members, _ in windows.equal_windows(*both):
+        flagged[members] = True
+    return windows.spans_of(flagged, np.cumsum(counts) - counts, window)
+
+
 def _short_word_spans(texts: DataFrame, total: int, n_words: int, length: int) -> DataFrame:
     """Spans of bytes in strings of ``n_words`` words that recur and take less than ``length`` bytes.
 
@@ -85,27 +92,24 @@ def _short_word_spans(texts: DataFrame, total: int, n_words: int, length: int) -
     """
     gram = min(WORD_GRAM, n_words)
 
-    def cut(text, rows):
+    def cut(text, rows, common):
         begin, end = windows.words(text, rows)
         grams = Fingerprints(Fingerprints.of_bytes(text, 0).ranges(begin, end)).sliding(gram)
-        first, size, least, row = windows.window_runs(grams, np.searchsorted(begin, rows), n_words, gram)
+        first, size, least, row = windows.window_runs(grams, np.searchsorted(begin, rows), n_words, gram, common)
         short = np.append(0, np.cumsum(end[n_words - 1:] - begin[:max(0, len(begin) - n_words + 1)] < length))
         some = short[first + size] > short[first] if len(first) else np.zeros(0, bool)
         first, size, least, row = first[some], size[some], least[some], row[some]
         return (begin[first], size, least, row), rows, begin[first], end[first + size + n_words - 2]
 
+    def digits(text, rows):
+        begin, end = windows.words(text, rows)
+        counts, at = windows.places(np.searchsorted(begin, rows), n_words)
+        return counts, *(Fingerprints.of_bytes(text, s).ranges(begin[at], end[at + n_words - 1]) for s in (1, 2))
+
     def judge(bucket: Bucket):
+        string, low, high = _repeats(bucket, digits, n_words)
         begin, end = windows.words(bucket.text, bucket.rows)
         firsts = np.searchsorted(begin, bucket.rows)
-        counts = np.diff(firsts) - n_words + 1
-        first = np.cumsum(counts) - counts
-        string = np.repeat(np.arange(len(counts)), counts)
-        at = np.arange(len(string)) + (firsts[:-1] - first)[string]
-        members, _ = windows.equal_windows(*(
-            Fingerprints.of_bytes(bucket.text, s).ranges(begin[at], end[at + n_words - 1]) for s in (1, 2)))
-        flagged = (np.bincount(bucket.which, minlength=len(counts)) > 1)[string]
-        flagged[members] = True
-        string, low, high = windows.spans_of(flagged, first, n_words)
         low, high = (x - bucket.rows[string] for x in (begin[firsts[string] + low], end[firsts[string] + high - 1]))
         span, holder = windows.holders(string, bucket.which)
         return holder, low[span], high[span]

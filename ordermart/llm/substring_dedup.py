@@ -32,30 +32,29 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "
     """
     gram = min(GRAM, window)
 
-    def cut(text, rows):
+    def cut(text, rows, common):
         begin, end = windows.words(text, rows)
         firsts = np.searchsorted(begin, rows)
         grams = Fingerprints(Fingerprints.of_bytes(text, 0).ranges(begin, end)).sliding(gram)
-        runs = windows.window_runs(grams, firsts, window, gram)
+        runs = windows.window_runs(grams, firsts, window, gram, common)
         return runs, firsts, begin[runs[0]], end[runs[0] + runs[1] + window - 2]
 
+    def digits(text, rows):
+        begin, end = windows.words(text, rows)
+        counts, at = windows.places(np.searchsorted(begin, rows), window)
+        return counts, *(Fingerprints(Fingerprints.of_bytes(text, s).ranges(begin, end)).sliding(window)[at]
+                         for s in (1, 2))
+
     def judge(bucket: Bucket):
-        begin, end = windows.words(bucket.text, bucket.rows)
-        firsts = np.searchsorted(begin, bucket.rows)
-        counts = np.diff(firsts) - window + 1
+        counts, *both = windows.digits_of(bucket, digits)
         first = np.cumsum(counts) - counts
-        string = np.repeat(np.arange(len(counts)), counts)
-        at = np.arange(len(string)) + (firsts[:-1] - first)[string]
-        digits = [Fingerprints(Fingerprints.of_bytes(bucket.text, s).ranges(begin, end)).sliding(window)[at]
-                  for s in (1, 2)]
-        members, starts = windows.equal_windows(*digits)
-
         owner = np.minimum.reduceat(bucket.ids, np.searchsorted(bucket.which, np.arange(len(counts))))
-        flagged = np.zeros(len(string), bool)
-        if len(members):
-            own = owner[string[members]]
-            least = np.minimum.reduceat(own, starts)
-            flagged[members] = np.repeat(least, np.diff(starts, append=len(members))) < own
+        flagged = np.zeros(counts.sum(), bool)
+        for members, starts in windows.equal_windows(*both):
+            if len(members):
+                own = owner[windows.row_of(members, first)]
+                least = np.minimum.reduceat(own, starts)
+                flagged[members] = np.repeat(least, np.diff(starts, append=len(members))) < own
         # The first holder of a string loses what other strings have; later holders lose all of it.
         is_first = bucket.ids == owner[bucket.which]
         string, low, high = windows.spans_of(flagged, first, window)
@@ -63,7 +62,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "
         span, holder = windows.holders(string, bucket.which[own])
         later = np.flatnonzero(~is_first)
         return (np.concatenate([own[holder], later]), np.concatenate([low[span], np.zeros(len(later), np.int64)]),
-                np.concatenate([high[span], np.diff(firsts)[bucket.which[later]]]))
+                np.concatenate([high[span], (counts + window - 1)[bucket.which[later]]]))
 
     def keep(text, rows, spans):
         begin, end = windows.words(text, rows)

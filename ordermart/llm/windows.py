@@ -6,6 +6,11 @@ them. Consecutive windows mostly share it, so they travel as one string to the b
 it names (a super-k-mer), about three times the text in all, instead of one string each.
 A bucket then sees every copy of its windows.
 
+A passage in very many texts would fill one bucket, as each copy brings the text around it.
+So common grams, estimated from a sample, count as larger than all others. A window that
+reaches beyond the passage then has a rarer gram and goes elsewhere, and those inside it are
+equal strings, kept once. What the sample holds moves windows between buckets, but changes no result.
+
 Within a bucket, callers compare windows by fingerprints: sums of token hashes by powers of
 an odd number, modulo 2**64, of which any range can be read off prefix sums. They use two
 with independent random token hashes, 128 bits, so that false matches don't occur in any real corpus.
@@ -33,6 +38,10 @@ PIECE_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20
 KERNEL_BYTES = 512 << 10
 #: Bytes that travel for each byte of text.
 COPIES = 3
+#: Windows that are sorted at a time, at about 60 bytes each.
+SORTED_WINDOWS = 1 << 19
+#: One of so many texts is sampled for common grams, which are counted in 2**20 classes.
+SAMPLED, CLASS_BITS = 16, 20
 
 _BLOCK = "bucket int, strings binary, sizes binary, which binary, ids binary, parts binary, firsts binary"
 _SPAN = "id long, part long, begin int, end int"
@@ -125,12 +134,20 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def window_runs(grams: np.ndarray, firsts: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+def _class_of(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - CLASS_BITS)).astype(np.int32)
+
+
+def window_runs(grams: np.ndarray, firsts: np.ndarray, window: int, gram: int,
+                common: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Runs of consecutive windows with one least gram: first token, number of windows, gram, row.
 
     ``grams`` has the hash of each gram by its first token, ``firsts`` the first token of
-    each row, with the number of tokens.
+    each row, with the number of tokens. ``common`` says for each class of grams whether
+    they come after all others.
     """
+    if common is not None:
+        grams = grams >> np.uint64(1) | common[_class_of(grams)].astype(np.uint64) << np.uint64(63)
     begin, end = firsts[:-1], firsts[1:] - window + 1  # of the windows of each row
     row = np.flatnonzero(end > begin)
     begin, end = begin[row], end[row]
@@ -175,26 +192,58 @@ class Bucket(NamedTuple):
     firsts: np.ndarray    # and the place of the string's first token in it
 
 
+def _row_pieces(rows: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Consecutive rows (first, end) whose text fits a kernel; a longer one comes alone."""
+    low, n = 0, len(rows) - 1
+    while low < n:
+        high = max(low + 1, int(np.searchsorted(rows, rows[low] + KERNEL_BYTES, "right")) - 1)
+        yield low, high
+        low = high
+
+
+def common_grams(docs: DataFrame, total_bytes: int, cut: Callable) -> np.ndarray | None:
+    """For each class of grams, whether its strings would take much of a bucket; None if none does.
+
+    A class also needs 16 times its even share of all strings, so at most a sixteenth of the
+    classes reach the driver.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in pieces(batches, "_text", KERNEL_BYTES):
+            (_, _, least, _), _, begin, end = cut(*text_bytes(b["_text"]), None)
+            found, which = np.unique(_class_of(least), return_inverse=True)
+            size = np.bincount(which, end - begin, len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(size)], names=["class", "size"])
+
+    least_size = max(BUCKET_BYTES // 8, total_bytes * COPIES * 16 >> CLASS_BITS)
+    found = (docs.where(F.pmod(F.xxhash64("_id", "_part"), F.lit(SAMPLED)) == 0)
+             .mapInArrow(count, "class int, size long").groupBy("class").agg(F.sum("size").alias("size"))
+             .where(F.col("size") * SAMPLED > least_size).select("class").collect())
+    if not found:
+        return None
+    common = np.zeros(1 << CLASS_BITS, bool)
+    common[[r[0] for r in found]] = True
+    return common
+
+
 def repeated_spans(docs: DataFrame, total_bytes: int, cut: Callable, judge: Callable) -> DataFrame:
     """(id, part, begin, end): the spans of tokens that ``judge`` finds in the buckets.
 
-    ``cut(text, rows)`` returns the runs of ``window_runs`` and where their strings begin and
-    end; ``judge(bucket)`` returns holder numbers and spans relative to their strings.
+    ``cut(text, rows, common)`` returns the runs of ``window_runs`` and where their strings begin
+    and end; ``judge(bucket)`` returns holder numbers and spans relative to their strings.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = parts * max(1, -(-total_bytes * COPIES // (parts * BUCKET_BYTES)))
+    common = common_grams(docs, total_bytes, cut)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=6).compress
         for b in pieces(batches, "_text", PIECE_BYTES):
             text, rows = text_bytes(b["_text"])
-            found, low = [], 0
-            while low < b.num_rows:
-                high = max(low + 1, int(np.searchsorted(rows, rows[low] + KERNEL_BYTES, "right")) - 1)
+            found = []
+            for low, high in _row_pieces(rows):
                 at = rows[low]
-                (first, _, least, row), firsts, begin, end = cut(text[at:rows[high]], rows[low:high + 1] - at)
+                (first, _, least, row), firsts, begin, end = cut(text[at:rows[high]], rows[low:high + 1] - at, common)
                 found.append((least, row + low, first - firsts[row], begin + at, end + at))
-                low = high
             least, row, place, begin, end = map(np.concatenate, zip(*found))
             if not len(row):
                 continue
@@ -217,7 +266,7 @@ def repeated_spans(docs: DataFrame, total_bytes: int, cut: Callable, judge: Call
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        blocks = (r for b in batches for r in zip(*(b.column(i).to_pylist() for i in range(b.num_columns))))
+        blocks = (tuple(c[i].as_py() for c in b.columns) for b in batches for i in range(b.num_rows))
         for _, own in groupby(blocks, key=lambda r: r[0]):
             known: dict[bytes, int] = {}
             columns = [], [], [], []
@@ -249,26 +298,46 @@ def repeated_spans(docs: DataFrame, total_bytes: int, cut: Callable, judge: Call
             .mapInArrow(gather, _SPAN))
 
 
-def equal_windows(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def places(firsts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many windows each row has, and the first token of every window."""
+    counts = np.diff(firsts) - window + 1
+    return counts, np.arange(counts.sum()) + np.repeat(firsts[:-1] - (np.cumsum(counts) - counts), counts)
+
+
+def digits_of(bucket: Bucket, digits: Callable) -> tuple[np.ndarray, ...]:
+    """How many windows each string of a bucket has, and the two digits of every window.
+
+    ``digits(text, rows)`` returns these for some of the strings.
+    """
+    found = [digits(bucket.text[bucket.rows[i]:bucket.rows[j]], bucket.rows[i:j + 1] - bucket.rows[i])
+             for i, j in _row_pieces(bucket.rows)]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def equal_windows(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows equal to another one: their numbers, group by group, and where each group begins.
 
-    Two passes of a radix sort, the most significant digit first: ``first`` has the first
-    digit of each window and ``second`` the other. Windows alone after a pass drop out.
+    ``first`` has the first digit of each window and ``second`` the other. Ranges of the
+    first digit are sorted one after the other, each in two passes of a radix sort, the most
+    significant digit first. Windows alone after a pass drop out.
     """
-    members = np.arange(len(first))
-    group = np.zeros(len(first), np.uint64)
-    starts = np.zeros(0, np.int64)
-    for digit in (first, second):
-        bits = np.uint64(len(starts).bit_length())
-        key = (group << (np.uint64(64) - bits) | digit[members] >> bits) if bits else digit[members]
-        order = np.argsort(key)
-        key, members = key[order], members[order]
-        new = np.append(True, key[1:] != key[:-1])[:len(key)]
-        more = ~new | ~np.append(new[1:], True)[:len(key)]
-        members, new = members[more], new[more]
-        starts = np.flatnonzero(new)
-        group = (np.cumsum(new) - 1).astype(np.uint64)
-    return members, starts
+    ranges = len(first) // SORTED_WINDOWS + 1
+    own = ((first >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.uint16)
+    for number in range(ranges):
+        members = np.flatnonzero(own == number)
+        group = np.zeros(0, np.uint64)
+        starts = np.zeros(0, np.int64)
+        for digit in (first, second):
+            bits = np.uint64(len(starts).bit_length())
+            key = (group << (np.uint64(64) - bits) | digit[members] >> bits) if bits else digit[members]
+            order = np.argsort(key)
+            key, members = key[order], members[order]
+            new = np.append(True, key[1:] != key[:-1])[:len(key)]
+            more = ~new | ~np.append(new[1:], True)[:len(key)]
+            members, new = members[more], new[more]
+            starts = np.flatnonzero(new)
+            group = (np.cumsum(new) - 1).astype(np.uint64)
+        yield members, starts
 
 
 def row_of(tokens: np.ndarray, firsts: np.ndarray) -> np.ndarray:

@@ -5,8 +5,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from ordermart.llm import windows
 from ordermart.llm.repeated_bytes import dedup_document_bytes, remove_repeated_bytes
 from ordermart.llm.substring_dedup import dedup_document_words, remove_repeated_words
 
@@ -92,6 +94,55 @@ def test_short_words_match_brute_force(spark, docs, n, n_words):
         i: bytes(b for b, g in zip(t, gone[i]) if not g) for i, t in texts.items()}
 
 
+def test_common_grams_and_small_kernels_change_nothing(spark, docs, monkeypatch):
+    monkeypatch.setattr(windows, "BUCKET_BYTES", 4000)
+    monkeypatch.setattr(windows, "SAMPLED", 2)
+    found = []
+    find = windows.common_grams
+    monkeypatch.setattr(windows, "common_grams", lambda *a: found.append(find(*a)) or found[-1])
+    frame = spark.createDataFrame(docs, SCHEMA)
+    got = remove_repeated_words(frame, 13).select("doc_id", "_cut.*").collect()
+    assert {r.doc_id: (r.kept, r.n_tokens, r.n_removed) for r in got} == plain_words(docs, 13)
+    got = remove_repeated_bytes(frame, 101).select("doc_id", "_cut.*").collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_tokens, r.n_removed, r.n_spans) for r in got} == plain_bytes(docs, 101)
+    assert [f.any() for f in found] == [True, True]
+
+
+def test_a_passage_in_every_text_does_not_fill_a_bucket():
+    rng = np.random.default_rng(5)
+    passage = rng.integers(97, 123, 600, np.uint8)
+    text = np.concatenate([np.concatenate([rng.integers(97, 123, 500, np.uint8), passage, rng.integers(97, 123, 500, np.uint8)])
+                           for _ in range(300)])
+    rows = np.arange(301) * 1600
+    grams = windows.Fingerprints.of_bytes(text, 0).sliding(16)
+
+    def fullest(common):
+        """Bytes of distinct strings that share one gram, at most."""
+        first, size, least, _ = windows.window_runs(grams, rows, 400, 16, common)
+        strings = defaultdict(set)
+        for i, n, gram in zip(first.tolist(), size.tolist(), least.tolist()):
+            strings[gram].add(text[i:i + n + 399].tobytes())
+        return max(sum(map(len, s)) for s in strings.values())
+
+    common = np.zeros(1 << windows.CLASS_BITS, bool)
+    common[windows._class_of(windows.Fingerprints.of_bytes(passage, 0).sliding(16))] = True
+    # Some texts have the same letter beside the passage, and so share a gram across its edge.
+    assert fullest(common) * 20 < fullest(None)
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_equal_windows_in_ranges(monkeypatch, size):
+    monkeypatch.setattr(windows, "SORTED_WINDOWS", 700)
+    rng = np.random.default_rng(size)
+    first, second = rng.integers(0, 1 << 64, 40, np.uint64)[rng.integers(0, 40, (2, size))]
+    groups = defaultdict(list)
+    for i, pair in enumerate(zip(first.tolist(), second.tolist())):
+        groups[pair].append(i)
+    got = [sorted(g.tolist()) for members, starts in windows.equal_windows(first, second)
+           for g in np.split(members, starts[1:]) if len(g)]
+    assert sorted(got) == sorted(g for g in groups.values() if len(g) > 1)
+
+
 def test_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(200))
     rows = [(1, text, "x", 5), (1, text, "x", 5), (None, text, None, None), (None, "b", "y", 1), (2, text + " c", "z", 2), (2, "d", "z", 2)]
