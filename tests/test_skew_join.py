@@ -1,9 +1,13 @@
 """The enrichment join when the restaurant table is too large to broadcast."""
 
+import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from compare import assert_same
+from ordermart.operators.dimension import enrich_as_of, versions_by_week, week_of
 from ordermart.plans.common import ENRICHED_ORDERS_SQL, enrich_at_scale, hot_restaurants
 from ordermart.plans.refresh import build_silver
 from ordermart.sources.feeds import load_feeds
@@ -48,3 +52,27 @@ def test_as_of_and_validation_through_the_split_join(spark, data_root):
                             tempfile.mkdtemp(prefix="validated-split-"), broadcast_limit_bytes=0)
     assert_same(written.select("order_id", "ingested_at", "valid", "reasons"), tables,
                 ORDERS_FEED_VALIDATION_SQL)
+
+
+def test_orders_meet_only_versions_of_their_week(spark):
+    """A restaurant made up for the test, with a new name every hour of eight weeks."""
+    start = dt.datetime(2026, 3, 1)
+    hours = [start + dt.timedelta(hours=i) for i in range(8 * 7 * 24)]
+    versions = spark.createDataFrame(
+        [(1, f"n{i}", None, a, b) for i, (a, b) in enumerate(zip([None, *hours], [*hours, None]))]
+        + [(2, "same", "c", None, None)],
+        "restaurant_id long, name string, cuisine string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    times = [start - dt.timedelta(days=900), start, hours[500], hours[501] - dt.timedelta(microseconds=1), hours[-1],
+             dt.datetime(2031, 1, 1), None]
+    orders = spark.createDataFrame([(i, start, r, t) for i, t in enumerate(times) for r in (1, 2, None)],
+                                   "order_id long, ingested_at timestamp_ntz, restaurant_id long, order_ts timestamp_ntz")
+    weeks = [r[0] for r in orders.select(week_of(F.col("order_ts"))).distinct().collect()]
+    by_week = versions_by_week(versions, weeks)
+    assert by_week.where("restaurant_id = 1").groupBy("week").count().agg(F.max("count")).first()[0] <= 7 * 24 + 1
+    plain = enrich_as_of(orders, versions, broadcast=True)
+    named = {(r.order_id, r.restaurant_id): r.restaurant_name for r in plain.collect()}
+    assert [named[i, 1] for i in range(7)] == ["n0", "n1", "n501", "n501", "n1344", "n1344", None]
+    assert [named[i, 2] for i in range(7)] == ["same"] * 7
+    for hot in ([], [1]):
+        got = enrich_as_of(orders, by_week, hot_ids=hot)
+        assert sorted(got.collect(), key=str) == sorted(plain.collect(), key=str)
