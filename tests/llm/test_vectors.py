@@ -44,6 +44,17 @@ def test_search_recall(spark, monkeypatch):
     assert nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_without_structure_cost_one_ordering_and_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr("ordermart.llm.neighbours.BLOCK", 64)
+    x = np.random.default_rng(6).normal(size=(900, 48)).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), 1, i) for i, v in enumerate(x)], SCHEMA)
+    got = {(r.query_id, r.rank): r.vec_id for r in nearest(frame, F.col("vec_id") % 20 == 0).collect()}
+    y = x.astype(float)
+    for q in range(0, 900, 20):
+        order = [i for i in np.lexsort((np.arange(900), -(y * y[q]).sum(axis=1))) if i != q]
+        assert [got[q, rank] for rank in range(1, 21)] == order[:20]
+
+
 def test_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr("ordermart.llm.vector_dedup.BLOCK", 50)
     x, labels = vectors()
