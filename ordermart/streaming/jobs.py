@@ -32,7 +32,6 @@ from ordermart.operators.enrich import enrich_orders, with_day
 from ordermart.plans.incremental import create_keyed_table, days_of, merge_by_key, rows_on_days
 from ordermart.plans.sizing import fits_broadcast
 from ordermart.plans.storage import read_by_day
-from ordermart.session import cut_lineage
 
 DATABASE = "delivery_streams"
 LATE_ORDERS_ALLOWED = "14 days"
@@ -99,13 +98,16 @@ def dedup_to_table(spark: SparkSession, source: str, sink: str, checkpoint: str,
     The table is partitioned by ingestion day (``arrived_on``). Each micro-batch is compared
     with the stored rows of its own days, so a batch that is replayed adds only what is missing.
     """
+    key = ["order_id", "ingested_at"]
+
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = cut_lineage(batch.dropDuplicates(["order_id", "ingested_at"])
-                           .withColumn("arrived_on", F.to_date("ingested_at")))
-        stored = rows_on_days(read_by_day(spark, sink, DEDUPLICATED), days_of(rows, "arrived_on"), "arrived_on")
-        same = [rows[c].eqNullSafe(stored[c]) for c in ("arrived_on", "order_id", "ingested_at")]
-        new = rows.join(stored, same, "left_anti")
-        new.write.mode("append").partitionBy("arrived_on").parquet(sink)
+        days = days_of(batch.select(F.to_date("ingested_at").alias("arrived_on")), "arrived_on")
+        stored = rows_on_days(read_by_day(spark, sink, DEDUPLICATED), days, "arrived_on")
+        # The ingestion time holds the day, so rows stay where dropping copies has put them.
+        rows = batch.dropDuplicates(key)
+        new = rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in key], "left_anti")
+        (new.withColumn("arrived_on", F.to_date("ingested_at"))
+         .write.mode("append").partitionBy("arrived_on").parquet(sink))
 
     spark.createDataFrame([], DEDUPLICATED).write.mode("append").partitionBy("arrived_on").parquet(sink)
     return _start(read_order_stream(spark, source).writeStream.foreachBatch(append)

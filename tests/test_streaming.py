@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import schemas
@@ -61,3 +62,15 @@ def test_late_drops_are_kept_and_their_copies_are_not(spark):
     jobs.dedup_to_table(spark, f"{root}/drops", f"{root}/dedup", f"{root}/ck")
     stored = read_by_day(spark, f"{root}/dedup", jobs.DEDUPLICATED).collect()
     assert sorted((r.order_id, r.ingested_at) for r in stored) == [(1, late), (2, early)]
+
+
+def test_copies_are_dropped_without_a_second_copy_of_the_batch(spark, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("the batch was stored beside the table")
+
+    monkeypatch.setattr(DataFrame, "checkpoint", refuse)
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", refuse)
+    root, day = tempfile.mkdtemp(prefix="stream-once-"), dt.datetime(2026, 4, 2, 1, 0)
+    _drop(spark, [_row(1, day), _row(1, day), _row(2, day)], f"{root}/drops/0000")
+    jobs.dedup_to_table(spark, f"{root}/drops", f"{root}/dedup", f"{root}/ck")
+    assert read_by_day(spark, f"{root}/dedup", jobs.DEDUPLICATED).count() == 2
