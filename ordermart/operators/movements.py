@@ -16,12 +16,17 @@ from ordermart.operators.versions import latest_versions
 from ordermart.schemas import DELIVERED
 
 
-def peak_open_orders(orders: DataFrame) -> DataFrame:
+#: Orders whose moments one task sorts: a few dozen MB of memory, however large the feed is.
+ORDERS_A_TASK = 250_000
+
+
+def peak_open_orders(orders: DataFrame, parts: int | None = None) -> DataFrame:
     """The most orders of a city under way at one moment of each day: city, day, peak_orders, peak_at.
 
     ``orders`` has each order once. One is open from ``order_ts`` until just before
     ``delivered_ts``; orders without both, or delivered no later than ordered, are never open.
     ``peak_at`` is the day's first moment with that number, midnight if it was carried over.
+    ``parts`` is the number of tasks that share the hours of all cities; Spark chooses by default.
     """
     open_orders = orders.where(F.col("delivered_ts") > F.col("order_ts"))
     # An order that is open at midnight marks it, so that a day without any event has a row.
@@ -39,7 +44,10 @@ def peak_open_orders(orders: DataFrame) -> DataFrame:
                        F.coalesce(F.sum("net").over(before), F.lit(0)).alias("change"), "hour"))
     # Rows of one moment are peers in this frame, so all of them count at once.
     so_far = Window.partitionBy("city", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = events.unionByName(carried).select("city", "at", F.sum("change").over(so_far).alias("open"))
+    changes = events.unionByName(carried)
+    if parts:
+        changes = changes.repartition(parts, "city", "hour")
+    levels = changes.select("city", "at", F.sum("change").over(so_far).alias("open"))
     peaks = (levels.where("open > 0").groupBy("city", F.to_date("at").alias("day"))
              .agg(F.min(F.struct((-F.col("open")).alias("fewer"), "at")).alias("peak")))
     return peaks.select("city", "day", (-F.col("peak.fewer")).alias("peak_orders"), F.col("peak.at").alias("peak_at"))
@@ -111,7 +119,10 @@ def gmv_reconciliation(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
                        change("clean", "latest", "spelling"), F.col("clean").alias("clean_gmv"))
 
 
-def delivered_latest(orders: DataFrame) -> DataFrame:
-    """The delivered orders among the latest versions, with the columns that open orders need."""
+def delivered_latest(orders: DataFrame, parts: int | None = None) -> DataFrame:
+    """The delivered orders among the latest versions, with the columns that open orders need.
+    With ``parts``, that many tasks share the orders."""
     needed = orders.select("order_id", "ingested_at", "city", "order_ts", "delivered_ts", "status")
+    if parts:
+        needed = needed.repartition(parts, "order_id")
     return latest_versions(needed).where(delivered())

@@ -12,7 +12,9 @@ from ordermart.sources.feeds import load_feeds
 
 def peak_open_orders_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most orders under way at one moment, per city and day, to plan couriers."""
-    return ops.peak_open_orders(ops.delivered_latest(load_feeds(spark, tables_dir).orders))
+    orders = load_feeds(spark, tables_dir).orders
+    parts = 1 + orders.count() // ops.ORDERS_A_TASK
+    return ops.peak_open_orders(ops.delivered_latest(orders, parts), parts)
 
 
 PEAK_OPEN_ORDERS_BY_CITY_SQL = f"""

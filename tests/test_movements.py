@@ -9,7 +9,9 @@ from fixture import orders_df, restaurants_df
 from ordermart import schemas
 from ordermart.operators.metrics import restaurant_day
 from ordermart.operators.enrich import enrich_orders
+from ordermart.operators import movements
 from ordermart.operators.movements import day_restatements, gmv_reconciliation, peak_open_orders
+from ordermart.plans.movements import peak_open_orders_by_city
 
 DAY = dt.timedelta(days=1)
 
@@ -55,6 +57,15 @@ def test_peaks_with_orders_over_midnight(spark):
     got = [tuple(r) for r in peak_open_orders(spark.createDataFrame(rows, schema)).collect()]
     assert len(got) == len(set(got)) and set(got) == plain_peaks(rows)
     assert ("A", dt.date(2026, 4, 4), 1, at("2026-04-04 00:00:00")) in got         # a day without events
+    shared = peak_open_orders(spark.createDataFrame(rows, schema), 5)
+    assert {tuple(r) for r in shared.collect()} == set(got)
+
+
+def test_more_orders_are_shared_by_more_tasks(spark, tmp_path, monkeypatch):
+    orders_df(spark).write.parquet(str(tmp_path / "delivery_orders.parquet"))
+    monkeypatch.setattr(movements, "ORDERS_A_TASK", 2)
+    plan = peak_open_orders_by_city(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("8), REPARTITION_BY_NUM") >= 2  # 15 orders, by order and by city and hour
 
 
 def test_restatements_of_moved_and_cancelled_orders(spark):
