@@ -1,6 +1,7 @@
 """Day-partitioned layers, catalog tables and the CSV drop reader."""
 
 import datetime as dt
+import itertools
 import os
 import tempfile
 import uuid
@@ -102,6 +103,17 @@ def test_csv_drops_bind_each_files_header(spark):
     assert "dt" not in df.columns
 
 
+def test_csv_files_with_many_column_orders_are_read_in_one_scan(spark, tmp_path):
+    # Made-up drop files, each with its columns in another order.
+    for i, cols in enumerate(itertools.permutations(["order_id", "City", "status"])):
+        values = {"order_id": str(i), "City": f"town {i}", "status": "PLACED"}
+        names = [c.lower() if i % 2 else c for c in cols]
+        (tmp_path / f"{i} %.csv").write_text(f"{','.join(names)}\n{','.join(values[c] for c in cols)}\n")
+    df = read_csv_drops(spark, str(tmp_path))
+    assert {(r.order_id, r.city, r.status) for r in df.collect()} == {(i, f"town {i}", "PLACED") for i in range(6)}
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("csv") == 1
+
+
 def test_csv_files_together_keep_their_own_column_order_and_all_columns(spark):
     from ordermart.sources import read_restaurants
     root = tempfile.mkdtemp(prefix="csv-orders-")
