@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart import schemas
+from ordermart.operators.enrich import enrich_orders, with_day
 from ordermart.operators.metrics import restaurant_day
 from ordermart.operators.reports import preview
 from ordermart.plans.common import enrich_at_scale
@@ -60,14 +61,17 @@ def build_silver(orders: DataFrame, restaurants: DataFrame, path: str,
 
     The restaurant side is broadcast only when its measured size is within the limit.
     Otherwise both sides shuffle on ``restaurant_id``. The rows are re-clustered by day
-    before the write, so that each day gets a few large files.
+    before the write, so that each day gets a few large files; with a broadcast, they move
+    before they get the restaurant's columns.
     """
     spark = orders.sparkSession
     orders_counted, orders_obs = _count(orders, "orders")
     restaurants_counted, restaurants_obs = _count(restaurants, "restaurants")
     joined, small = enrich_at_scale(orders_counted, restaurants_counted, broadcast_limit_bytes)
+    if small:
+        joined = enrich_orders(with_day(orders_counted).hint("rebalance", "dt"), restaurants_counted, broadcast=True)
     enriched, silver_obs = _count(joined, "silver")
-    write_by_day(enriched, path, replace="table", rebalance=True)
+    write_by_day(enriched, path, replace="table", rebalance=not small)
     table = read_by_day(spark, path, _enriched_schema(orders))
     return SilverResult(table, silver_obs.get["rows"], orders_obs.get["rows"],
                         restaurants_obs.get["rows"], small)

@@ -12,6 +12,7 @@ from fixture import orders_df, restaurants_df
 from ordermart import schemas
 from ordermart.operators.enrich import enrich_orders
 from ordermart.operators.metrics import restaurant_day
+from ordermart.plans import refresh
 from ordermart.plans.storage import read_by_day, register_by_day, sync_partitions, write_by_day
 from ordermart.sources import read_csv_drops, read_orders
 
@@ -199,3 +200,16 @@ def test_refresh_reraises_instead_of_reporting_success(spark):
     with pytest.raises(Exception):
         refresh(spark, f"{root}/no_orders", f"{root}/no_restaurants", f"{root}/silver", f"{root}/gold")
     assert not os.path.exists(f"{root}/gold")
+
+
+def test_orders_move_to_their_day_before_they_get_the_restaurant_columns(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def write(df, path, replace="table", rebalance=False, day="dt"):
+        plans.append((df.hint("rebalance", day) if rebalance else df)._jdf.queryExecution().optimizedPlan().toString())
+        write_by_day(df, path, replace, rebalance, day)
+
+    monkeypatch.setattr(refresh, "write_by_day", write)
+    assert refresh.build_silver(orders_df(spark), restaurants_df(spark), str(tmp_path / "silver")).rows == 15
+    assert plans[0].count("RebalancePartitions") == 1
+    assert plans[0].index("Join LeftOuter") < plans[0].index("RebalancePartitions")
