@@ -185,10 +185,13 @@ def all_reports(spark: SparkSession, metrics: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(shared, REPORTS))
 
 
-def reports_from_stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the daily metrics once, then answer all ten reports from the stored table alone."""
+def reports_from_stored_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store the daily metrics once, then answer all ten reports from the stored table alone.
+
+    No job of the command line, where each report takes a stored table by itself.
+    """
     path = output_dir(spark, "gold")
-    write_by_day(daily_metrics(spark, tables_dir), path, replace="table", rebalance=True)
+    write_by_day(daily_metrics(spark, feeds_dir), path, replace="table", rebalance=True)
     return all_reports(spark, path)
 
 
